@@ -11,6 +11,7 @@ copy; one writer per table is assumed).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,3 +33,199 @@ def read_table_path(spark: SparkSession, location: str, fmt: str = "parquet") ->
 def read_table_name(spark: SparkSession, name: str) -> DataFrame:
     """Query a catalog table by its (database-qualified) name from SQL."""
     return spark.sql(f"SELECT * FROM {name}")
+
+
+# ---------------------------------------------------------------------------
+# Versioned table folders.
+#
+# A stored table at ``location`` is a set of version folders
+# ``{location}/v-<id>`` plus numbered one-line pointer files
+# ``{location}/_CURRENT-<n>``; the highest number names the live version. A write fills a new version folder completely and only
+# then rewrites the pointer, so readers see either the old or the new table,
+# never a half-written or empty one, and a stopped write leaves the previous
+# table live. Old versions are kept for rollback; the library never deletes a
+# table's files.
+# ---------------------------------------------------------------------------
+
+POINTER = "_CURRENT"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _pointers(spark: SparkSession, location: str) -> list[str]:
+    fs, base = _fs(spark, location.rstrip("/"))
+    if not fs.exists(base):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(base)]
+    return sorted(n for n in names if n.startswith(POINTER + "-"))
+
+
+def current_version(spark: SparkSession, location: str) -> str | None:
+    """The live version folder of the table at ``location``, or None if there is no table.
+
+    The live version is named by the newest pointer file. Errors while
+    checking (permissions, unreachable storage) propagate: an unreadable
+    location is never mistaken for a missing table.
+    """
+    pointers = _pointers(spark, location)
+    if not pointers:
+        return None
+    fs, pointer = _fs(spark, f"{location.rstrip('/')}/{pointers[-1]}")
+    stream = fs.open(pointer)
+    try:
+        jio = spark.sparkContext._jvm.java.io
+        name = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return f"{location.rstrip('/')}/{name.strip()}"
+
+
+def _set_current(spark: SparkSession, location: str, version: str) -> None:
+    """Publish ``version`` by adding the next pointer file (written aside, then renamed)."""
+    jvm = spark.sparkContext._jvm
+    pointers = _pointers(spark, location)
+    seq = int(pointers[-1].rsplit("-", 1)[1]) + 1 if pointers else 1
+    fs, pointer = _fs(spark, f"{location.rstrip('/')}/{POINTER}-{seq:012d}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(version.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, pointer):
+        raise IOError(f"could not publish {pointer}")
+
+
+def table_exists(spark: SparkSession, location: str) -> bool:
+    return current_version(spark, location) is not None
+
+
+def read_current(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame | None:
+    """Read the live version of the table at ``location``; None when there is none."""
+    v = current_version(spark, location)
+    if v is None:
+        return None
+    return spark.read.format(fmt).option("basePath", v).load(v)
+
+
+def table_is_nonempty(spark: SparkSession, location: str, fmt: str = "parquet") -> bool:
+    df = read_current(spark, location, fmt)
+    return df is not None and not df.isEmpty()
+
+
+def replace_table(
+    df: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    table_name: str | None = None,
+) -> str:
+    """Write ``df`` as the new version of the table at ``location``; return its folder.
+
+    The whole result is written before the pointer moves, so the previous
+    version stays readable until the replacement is complete. Reading the
+    live version while writing the next one is safe, which is what upserts
+    and restarts need. ``table_name`` (``db.table``) is re-pointed in the
+    catalog at the new version.
+    """
+    spark = df.sparkSession
+    version = f"v-{uuid.uuid4().hex}"
+    target = f"{location.rstrip('/')}/{version}"
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
+    _set_current(spark, location, version)
+    if table_name:
+        register_table(spark, table_name, target, fmt, partitioned=bool(partition_by))
+    return target
+
+
+def register_table(spark: SparkSession, table_name: str, path: str, fmt: str = "parquet",
+                   partitioned: bool = False) -> None:
+    """Point the catalog name ``db.table`` at ``path`` (an external table)."""
+    if "." in table_name:
+        db = table_name.split(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    spark.catalog.createTable(table_name, path=path, source=fmt)
+    if partitioned:
+        spark.catalog.recoverPartitions(table_name)
+
+
+def write_table(df: DataFrame, spec: WriteSpec) -> None:
+    """Save ``df`` at the configured location and register the configured name.
+
+    ``overwrite`` replaces the table's contents, ``append`` adds to them.
+    """
+    spark = df.sparkSession
+    if "." in spec.table_name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.table_name.split('.')[0]}")
+    (df.write.mode(spec.mode).format(spec.format)
+       .option("path", spec.location).saveAsTable(spec.table_name))
+
+
+def write_partitioned(df: DataFrame, location: str, partition_col: str, fmt: str = "parquet",
+                      table_name: str | None = None) -> str:
+    """Replace the whole table at ``location`` with ``df``, one folder per ``partition_col`` value.
+
+    NULL values land in the ``__HIVE_DEFAULT_PARTITION__`` folder and read back
+    as NULL. Partitions the input lacks are gone from the new version.
+    """
+    return replace_table(df, location, partition_by=[partition_col], fmt=fmt, table_name=table_name)
+
+
+# ---------------------------------------------------------------------------
+# Keyed upsert (slowly changing dimension, type 1).
+# ---------------------------------------------------------------------------
+
+
+def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
+    """Fail when a key occurs twice in ``source`` (one aggregate, reads a single row back)."""
+    dup = source.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise ValueError(f"source has duplicate keys on {list(keys)}, e.g. {dup[0].asDict()}")
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge ``source`` into ``target``: matched rows are replaced whole, new keys
+    inserted, target-only rows kept. Keys match by equality, so NULL keys never
+    match. Applying the same source again changes nothing.
+    """
+    source = source.select(*target.columns)
+    kept = target.join(source.select(*keys), on=list(keys), how="left_anti").select(*target.columns)
+    return kept.unionByName(source)
+
+
+def upsert_table(
+    source: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    table_name: str | None = None,
+    first_load_files: int = 5,
+    rows_per_file: int = 2_000_000,
+    fmt: str = "parquet",
+    validate: bool = True,
+) -> str:
+    """Upsert ``source`` into the table stored at ``location``, clustered on ``keys``.
+
+    If no table exists there, or it is empty, the table is created from the
+    source in at most ``first_load_files`` files. Otherwise the merged result
+    is written as a new version, range-clustered on the keys. Duplicate source
+    keys fail the job before anything is written.
+    """
+    spark = source.sparkSession
+    if validate:
+        check_unique_keys(source, keys)
+    target = read_current(spark, location, fmt)
+    if target is None or target.isEmpty():
+        out = source.repartitionByRange(first_load_files, *keys).sortWithinPartitions(*keys)
+    else:
+        merged = upsert(target, source, keys)
+        n = max(1, -(-merged.count() // rows_per_file))
+        out = merged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return replace_table(out, location, fmt=fmt, table_name=table_name)
