@@ -109,13 +109,15 @@ def passes_all(rules: RuleSet) -> Column:
     return cond
 
 
-def survivor_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> list[Column]:
-    """Ascending, NULLs-last order on ``order_by`` or on every non-key column."""
+def survivor_order(df: DataFrame, keys: Sequence[str],
+                   order_by: Sequence[str | Column] | None = None) -> list[Column]:
+    """The survivor order: ``order_by`` (names sort ascending with NULLs last;
+    ``Column`` sort expressions are used as given), or every non-key column."""
     cols = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
-    return [quoted(c).asc_nulls_last() for c in cols]
+    return [quoted(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
 
 
-def dedup(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+def dedup(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """Keep one whole row per key value (NULL keys form one group).
 
     The survivor is the first row by ``order_by`` (default: the other columns

@@ -416,3 +416,22 @@ def rebuild_year_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     customers.unpersist()
     products.unpersist()
     return read_current(spark, location).select(*sales.ENRICHED_COLUMNS)
+
+
+def latest_line_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state order lines: each row_id's latest delivery wins; reapplying one is a no-op.
+
+    The deliveries are applied in landing order as upserts into a stored
+    fact table: first every file landed before the last landing day, then
+    the rest, then the last day again.
+    """
+    from strata.streaming.orders import upsert_latest
+
+    raw = read_parquet_table(spark, data_dir, "raw_orders")
+    location = run_folder(spark, "current-lines")
+    last_day = raw.agg(F.max(F.to_date("landed_at")).alias("d")).first()["d"]
+    early = raw.filter(F.to_date("landed_at") < F.lit(last_day))
+    late = raw.filter(F.to_date("landed_at") >= F.lit(last_day))
+    upsert_latest(spark, early, location)
+    upsert_latest(spark, late, location)
+    return upsert_latest(spark, late, location)
