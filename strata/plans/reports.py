@@ -156,17 +156,20 @@ def rule_failure_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-CUSTOMER_REJECT_REASONS = [
-    ("null_key", F.col("Customer_ID").isNull()),
-    ("empty_key", F.col("Customer_ID") == ""),
-    ("invalid_name", Rule.parse(SHIPPED_RULES["customers"].filters["Customer_Name"][0]).fails(F.col("Customer_Name"))),
-]
+def customer_reject_reasons() -> list[tuple[str, "F.Column"]]:
+    """Why the shipped rules drop a customer row, in the order they are tried."""
+    name_rule = Rule.parse(SHIPPED_RULES["customers"].filters["Customer_Name"][0])
+    return [
+        ("null_key", F.col("Customer_ID").isNull()),
+        ("empty_key", F.col("Customer_ID") == ""),
+        ("invalid_name", name_rule.fails(F.col("Customer_Name"))),
+    ]
 
 
 def rejected_customers(bronze: DataFrame) -> DataFrame:
     """Every customer row the shipped cleansing drops, with the first reason that applies."""
     projected = sales.project(bronze, sales.SILVER_CUSTOMER_COLUMNS)
-    return rejected_rows(projected, SHIPPED_RULES["customers"], CUSTOMER_REJECT_REASONS)
+    return rejected_rows(projected, SHIPPED_RULES["customers"], customer_reject_reasons())
 
 
 # --- schema ---------------------------------------------------------------------
