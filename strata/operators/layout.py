@@ -6,8 +6,8 @@ for a lookup on any of them:
 
 1. each column is cut into ``2**bits`` range buckets, with boundaries taken from
    a bounded random sample (``approxQuantile`` for numbers, a sorted sample of
-   at most ``sample_rows`` values for strings) - nothing unbounded reaches the
-   driver;
+   at most ``sample_rows`` values for strings) or given by the caller, for
+   instance from a small dimension - nothing unbounded reaches the driver;
 2. the bucket numbers are bit-interleaved into one Z-value, all with built-in
    expressions (a balanced ``CASE`` tree per column, ``shiftleft`` and
    ``bitwise or``), so the step stays inside whole-stage code generation;
@@ -28,14 +28,39 @@ from pyspark.sql.types import NumericType
 from strata.operators.schema import quoted
 
 
-def _boundaries(df: DataFrame, col: str, buckets: int, sample_rows: int) -> list:
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (file-system metadata only, no data pass)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def files_for(df: DataFrame, bytes_per_file: int = 256 << 20) -> int:
+    """A file count for writing ``df``: its input size over ``bytes_per_file``, at least one."""
+    return max(1, -(-input_bytes(df) // bytes_per_file))
+
+
+def range_boundaries(df: DataFrame, col: str, buckets: int = 64, sample_rows: int = 20_000,
+                     row_bytes: int = 32) -> list:
+    """Up to ``buckets - 1`` ascending cut points of ``col`` from a bounded sample.
+
+    Numbers use ``approxQuantile``. Text uses a random sample of at most
+    ``sample_rows`` values; its fraction comes from the input size (about
+    ``row_bytes`` bytes per row), so no count pass is needed. Fewer distinct
+    values give fewer cuts.
+    """
     field = df.schema[col]
     if isinstance(field.dataType, NumericType):
         qs = [i / buckets for i in range(1, buckets)]
         vals = df.select(quoted(col).cast("double").alias("v")).filter("v IS NOT NULL")
         return sorted(set(vals.approxQuantile("v", qs, 0.001)))
-    total = df.count()
-    frac = min(1.0, (sample_rows * 2) / max(total, 1))
+    est_rows = max(1, input_bytes(df) // row_bytes)
+    frac = min(1.0, 4.0 * sample_rows / est_rows)
     sample = (df.select(quoted(col).cast("string").alias("v")).filter("v IS NOT NULL")
                 .sample(False, frac, seed=17).limit(sample_rows).collect())
     values = sorted(r.v for r in sample)
@@ -55,12 +80,20 @@ def _bucket(c: Column, bounds: list, lo: int = 0, hi: int | None = None) -> Colu
     return F.when(c < F.lit(bounds[mid]), _bucket(c, bounds, lo, mid)).otherwise(_bucket(c, bounds, mid + 1, hi))
 
 
-def zvalue(df: DataFrame, cols: Sequence[str], bits: int = 6, sample_rows: int = 20_000) -> Column:
-    """An integer Z-value interleaving ``bits`` range-bucket bits of each column."""
+def zvalue(df: DataFrame, cols: Sequence[str], bits: int = 6,
+           boundaries: dict[str, list] | None = None) -> Column:
+    """An integer Z-value interleaving ``bits`` range-bucket bits of each column.
+
+    ``boundaries`` may give precomputed cut points per column (for instance
+    from a small dimension); others are sampled from ``df``.
+    """
     buckets = 2 ** bits
     parts = []
     for c in cols:
-        bounds = _boundaries(df, c, buckets, sample_rows)
+        bounds = (boundaries or {}).get(c)
+        if bounds is None:
+            bounds = range_boundaries(df, c, buckets)
+        bounds = bounds[: buckets - 1]
         is_num = isinstance(df.schema[c].dataType, NumericType)
         v = quoted(c).cast("double") if is_num else quoted(c).cast("string")
         parts.append(F.coalesce(_bucket(v, bounds), F.lit(0)).cast("long"))
@@ -78,22 +111,24 @@ def zorder(
     cols: Sequence[str],
     num_files: int | None = None,
     partition_by: Sequence[str] = (),
-    rows_per_file: int = 2_000_000,
     bits: int = 6,
+    boundaries: dict[str, list] | None = None,
 ) -> DataFrame:
     """Cluster ``df`` on ``cols`` (one column: a plain range sort; several: Z-order).
 
-    ``num_files`` defaults to one file per ``rows_per_file`` rows. With
-    ``partition_by``, files never mix partition values when written with
-    ``partitionBy``, because the range partitioning leads with those columns.
+    ``num_files`` defaults to the input size over 256 MiB (metadata only).
+    With ``partition_by``, the range partitioning leads with those columns, so
+    files never mix partition values when written with ``partitionBy``.
+    Apart from small samples for missing ``boundaries``, ``df`` is computed
+    once, by the write that follows.
     """
     if num_files is None:
-        num_files = max(1, -(-df.count() // rows_per_file))
+        num_files = files_for(df)
     lead = [quoted(c) for c in partition_by]
     if len(cols) == 1:
         key = [quoted(cols[0])]
         return df.repartitionByRange(num_files, *lead, *key).sortWithinPartitions(*lead, *key)
     z = "__strata_z"
-    with_z = df.withColumn(z, zvalue(df, cols, bits))
+    with_z = df.withColumn(z, zvalue(df, cols, bits, boundaries))
     out = with_z.repartitionByRange(num_files, *lead, F.col(z)).sortWithinPartitions(*lead, F.col(z))
     return out.drop(z)

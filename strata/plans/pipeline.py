@@ -38,7 +38,7 @@ from strata.config import (
     landed_names,
     shipped_sources,
 )
-from strata.operators.layout import zorder
+from strata.operators.layout import range_boundaries, zorder
 from strata.operators.quality import SHIPPED_RULES
 from strata.operators.schema import align_columns, clean_column_names
 from strata.plans import sales
@@ -152,7 +152,10 @@ def silver_build(bronze: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
         upsert_table(customers, layout.silver("customer"), ["Customer_ID"])
         upsert_table(products, layout.silver("products"), ["Product_ID"])
         enriched = sales.enrich_orders(orders, customers, products)
-        clustered = zorder(enriched, SILVER_CLUSTER, partition_by=["Order_year"])
+        # cut points from the cached dimensions, so the enriched rows are computed once, by the write
+        bounds = {"Customer_ID": range_boundaries(customers, "Customer_ID"),
+                  "Category": range_boundaries(products, "Category")}
+        clustered = zorder(enriched, SILVER_CLUSTER, partition_by=["Order_year"], boundaries=bounds)
         write_partitioned(clustered, layout.silver("enriched_table"), "Order_year")
     finally:
         customers.unpersist()
@@ -163,7 +166,9 @@ def silver_build(bronze: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
 def gold_build(enriched: DataFrame, layout: Layout) -> DataFrame:
     """Write the sales snapshot partitioned by year and clustered; returns it as stored."""
     snapshot = sales.sales_snapshot(enriched)
-    clustered = zorder(snapshot, SILVER_CLUSTER, partition_by=["Order_Year"])
+    # cut points from a two-column scan of the stored enriched table, not from the aggregate
+    bounds = {c: range_boundaries(enriched, c) for c in SILVER_CLUSTER}
+    clustered = zorder(snapshot, SILVER_CLUSTER, partition_by=["Order_Year"], boundaries=bounds)
     write_partitioned(clustered, layout.gold("sales_snapshot"), "Order_Year")
     return read_current(enriched.sparkSession, layout.gold("sales_snapshot")).select(*SNAPSHOT_COLUMNS)
 

@@ -207,7 +207,7 @@ def upsert_table(
     keys: Sequence[str],
     table_name: str | None = None,
     first_load_files: int = 5,
-    rows_per_file: int = 2_000_000,
+    bytes_per_file: int = 256 << 20,
     fmt: str = "parquet",
     validate: bool = True,
 ) -> str:
@@ -225,7 +225,8 @@ def upsert_table(
     if target is None or target.isEmpty():
         out = source.repartitionByRange(first_load_files, *keys).sortWithinPartitions(*keys)
     else:
+        from strata.operators.layout import files_for
+
         merged = upsert(target, source, keys)
-        n = max(1, -(-merged.count() // rows_per_file))
-        out = merged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        out = merged.repartitionByRange(files_for(merged, bytes_per_file), *keys).sortWithinPartitions(*keys)
     return replace_table(out, location, fmt=fmt, table_name=table_name)
