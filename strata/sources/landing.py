@@ -201,36 +201,33 @@ def decode_files(files: DataFrame, kind: str, sheet: str | None = None) -> DataF
     return ranked.mapInArrow(_decode(kind, sheet), RECORD_SCHEMA)
 
 
-def _column_order(records: DataFrame) -> list[str]:
-    """Distinct header names in first-seen order (by file path, then position)."""
-    heads = records.filter(F.col("record") == -1).filter(F.col("error").isNull())
-    pos = heads.select("path", F.posexplode("names").alias("pos", "name"))
-    first = pos.groupBy("name").agg(F.min(F.struct("path", "pos")).alias("at"))
-    return [r.name for r in first.orderBy("at").collect()]
-
-
-def _infer_text_type(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Spark-like type inference over text values: int, bigint, double, boolean or string."""
-    fields = records.filter(F.col("record") >= 0).select(F.map_from_arrays("names", "values").alias("m"))
-    aggs = []
-    for i, n in enumerate(names):
-        v = F.col("m").getItem(n)
-        nn = v.isNotNull()
-        for t in ("int", "bigint", "double", "boolean"):
-            aggs.append(F.sum(F.when(nn & v.try_cast(t).isNull(), 1).otherwise(0)).alias(f"{i}_{t}"))
-        aggs.append(F.sum(F.when(nn, 1).otherwise(0)).alias(f"{i}_n"))
-    row = fields.agg(*aggs).first()
-    out = {}
-    for i, n in enumerate(names):
-        if not row[f"{i}_n"]:
-            out[n] = "string"
-            continue
-        for t in ("int", "bigint", "double", "boolean"):
-            if row[f"{i}_{t}"] == 0:
-                out[n] = t
-                break
-        else:
-            out[n] = "string"
+_TEXT_TYPES = ("int", "bigint", "double", "boolean")
+
+
+def _columns_and_types(records: DataFrame, infer_types: bool) -> list[tuple[str, str]]:
+    """Header names in first-seen order (by file path, then position) with their types.
+
+    One aggregate over every (name, value) pair finds both: where each name
+    is first seen, and for each candidate type how many non-NULL values fail
+    to cast to it. A column takes the narrowest type that holds every value
+    (int, bigint, double, boolean), else text. Only one row per distinct
+    column name reaches the driver.
+    """
+    cells = records.select("path", "record", F.posexplode("names").alias("pos", "name"),
+                           F.col("values").alias("vals"))
+    cells = cells.select("path", "record", "pos", "name",
+                         F.when(F.col("record") >= 0, F.col("vals")[F.col("pos")]).alias("v"))
+    nn = F.col("v").isNotNull()
+    aggs = [F.min(F.struct("path", "pos")).alias("at"), F.sum(F.when(nn, 1).otherwise(0)).alias("n")]
+    for t in _TEXT_TYPES:
+        aggs.append(F.sum(F.when(nn & F.col("v").try_cast(t).isNull(), 1).otherwise(0)).alias(t))
+    rows = cells.groupBy("name").agg(*aggs).orderBy("at").collect()
+    out = []
+    for r in rows:
+        t = "string"
+        if infer_types and r["n"]:
+            t = next((c for c in _TEXT_TYPES if r[c] == 0), "string")
+        out.append((r["name"], t))
     return out
 
 
@@ -239,16 +236,16 @@ def records_frame(records: DataFrame, infer_types: bool = True) -> DataFrame:
 
     A file lacking a column gives NULL for its records. Column order is
     first-seen order. With ``infer_types`` text is cast to the narrowest type
-    that holds every value of the column, else all columns stay text.
+    that holds every value of the column, else all columns stay text. The
+    files are decoded twice: once for names and types, once for the rows.
     """
-    names = _column_order(records)
-    types = _infer_text_type(records, names) if infer_types else {n: "string" for n in names}
+    columns = _columns_and_types(records.filter(F.col("error").isNull()), infer_types)
     m = F.map_from_arrays("names", "values")
     body = records.filter(F.col("record") >= 0)
     cols = []
-    for n in names:
+    for n, t in columns:
         v = m.getItem(n)
-        cols.append((v if types[n] == "string" else v.try_cast(types[n])).alias(n))
+        cols.append((v if t == "string" else v.try_cast(t)).alias(n))
     return body.select(*cols)
 
 
