@@ -245,6 +245,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, layout: Layout, run_id
             gold_build(read_current(spark, layout.silver("enriched_table")), layout)
         else:
             snapshot = read_current(spark, layout.gold("sales_snapshot"))
+            replace_table(sales.kpi_report(snapshot), layout.gold("kpi_report"))
             replace_table(sales.profit_by_year(snapshot), layout.gold("kpi_profit_by_year"))
         _mark(spark, marker)
         if stop_after == step:

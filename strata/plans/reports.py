@@ -6,6 +6,8 @@ summary numbers reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,11 +30,25 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- dates ---------------------------------------------------------------------
 
 
-def parse_mixed_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line with its date text and the parsed date (NULL when unreadable)."""
+def count_unreadable_dates(parsed: DataFrame, text: str = "Order_Date_text", date: str = "Order_Date") -> int:
+    """How many non-empty date texts did not parse (one aggregate; the number is logged)."""
+    n = parsed.filter(F.col(text).isNotNull() & (F.col(text) != "") & F.col(date).isNull()).count()
+    logging.getLogger("strata.dates").warning("%d order-date texts could not be read", n)
+    return n
+
+
+def parse_mixed_dates_job(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """Every order line with its date text and the parsed date (NULL when unreadable).
+
+    With ``report`` the number of unreadable texts is counted and logged;
+    ``unparseable_dates`` lists them.
+    """
     raw = _raw(spark, data_dir, "raw_orders")
-    return raw.select(F.col("row_id").alias("Row_ID"), F.col("order_date").alias("Order_Date_text"),
-                      parse_mixed_date("order_date").alias("Order_Date"))
+    parsed = raw.select(F.col("row_id").alias("Row_ID"), F.col("order_date").alias("Order_Date_text"),
+                        parse_mixed_date("order_date").alias("Order_Date"))
+    if report:
+        count_unreadable_dates(parsed)
+    return parsed
 
 
 def unparseable_dates(orders: DataFrame, col: str = "order_date") -> DataFrame:
