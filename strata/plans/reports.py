@@ -362,3 +362,42 @@ def kpi_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "kpi", "groups", "total", st.alias("snapshot_total"),
         F.coalesce(F.abs(F.col("total") - st) <= F.lit(0.005) * F.col("groups"), F.lit(False)).alias("consistent"),
     )
+
+
+# --- raw readers over the landed file listing -----------------------------------------
+
+
+def scan_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the landed product CSV files, with source headers and inferred types."""
+    return read_landed_csv(_raw(spark, data_dir, "landing_files"))
+
+
+def scan_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object of the landed order JSON files (invalid files give no rows)."""
+    from strata.sources.landing import read_landed_json
+
+    return read_landed_json(_raw(spark, data_dir, "landing_files"))
+
+
+def scan_excel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of the Worksheet sheet of the landed customer workbooks, as text."""
+    from strata.sources.landing import read_landed_excel
+
+    return read_landed_excel(_raw(spark, data_dir, "landing_files"), sheet="Worksheet")
+
+
+def read_configured_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the three configured sources by name; one row per source with its rows and columns."""
+    from strata.config import shipped_sources
+    from strata.session import run_folder
+    from strata.sources.files import read_sources
+
+    sources = shipped_sources("raw", run_folder(spark, "unused-bronze"))
+    frames = read_sources(spark, ["Products", "Orders", "Customer"], sources, _raw(spark, data_dir, "landing_files"))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("source"), "rows", F.array(*[F.lit(c) for c in df.columns]).alias("columns"))
+        for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -74,6 +74,7 @@ def test_excel_worksheet_sheet_only(spark):
 
 
 def test_corrupt_files(spark):
+    # truncated, unbalanced, non-UTF-8 and non-workbook contents are made up for the test
     files = _files(spark, [
         ("raw/order/ok.json", b"[]"), ("raw/order/bad.json", b"[{"),
         ("raw/product/ok.csv", b'a,b\n1,"x"\n'), ("raw/product/bad.csv", b'a,b\n1,"x\n'),
