@@ -7,7 +7,7 @@ for a lookup on any of them:
 1. each column is cut into ``2**bits`` range buckets, with boundaries taken from
    a bounded random sample (``approxQuantile`` for numbers, a sorted sample of
    at most ``sample_rows`` values for strings) or given by the caller, for
-   instance from a small dimension - nothing unbounded reaches the driver;
+   instance from a small dimension - nothing unbounded reaches the Spark driver;
 2. the bucket numbers are bit-interleaved into one Z-value, all with built-in
    expressions (a balanced ``CASE`` tree per column, ``shiftleft`` and
    ``bitwise or``), so the step stays inside whole-stage code generation;

@@ -36,7 +36,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float, floor: float | None =
     Per-item counts are partially aggregated before the shuffle, so a hot item
     costs one row per map task. Items between ``floor`` and ``support`` may be
     reported too; the cut sits halfway between them. Only the grand total (one
-    number) is collected to the driver.
+    number) is collected to the Spark driver.
     """
     rows = df.filter(F.col(col).isNotNull())
     counts = rows.groupBy(col).agg(F.count(F.lit(1)).alias("lines"))

@@ -1,7 +1,7 @@
 """Data-quality and operations reports over the landed deliveries and layers.
 
 Each report is a distributed aggregate over whole tables; at most a handful of
-summary numbers reach the driver.
+summary numbers reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ The input is a DataFrame with the schema of Spark's ``binaryFile`` source
 (``path``, ``modificationTime``, ``length``, ``content``), so the same code reads
 ``spark.read.format("binaryFile").load(folder)`` in production and any table of
 landed files. Each file is parsed inside an executor task; no file content
-passes through the driver. Only column names and inferred types (bounded by
+passes through the Spark driver. Only column names and inferred types (bounded by
 the number of distinct columns) are collected.
 
 * **JSON** documents (one array of objects per file) are parsed on the JVM
@@ -211,7 +211,7 @@ def _columns_and_types(records: DataFrame, infer_types: bool) -> list[tuple[str,
     is first seen, and for each candidate type how many non-NULL values fail
     to cast to it. A column takes the narrowest type that holds every value
     (int, bigint, double, boolean), else text. Only one row per distinct
-    column name reaches the driver.
+    column name reaches the Spark driver.
     """
     cells = records.select("path", "record", F.posexplode("names").alias("pos", "name"),
                            F.col("values").alias("vals"))

@@ -145,12 +145,21 @@ def replace_table(
     return target
 
 
+def ensure_database(spark: SparkSession, table_name: str) -> None:
+    """Create the database of ``db.table`` if missing, placed under the shared storage root."""
+    if "." not in table_name:
+        return
+    from strata.session import storage_root
+
+    db = table_name.split(".")[0]
+    if not spark.catalog.databaseExists(db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{storage_root(spark)}/catalog/{db}.db'")
+
+
 def register_table(spark: SparkSession, table_name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> None:
     """Point the catalog name ``db.table`` at ``path`` (an external table)."""
-    if "." in table_name:
-        db = table_name.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    ensure_database(spark, table_name)
     spark.sql(f"DROP TABLE IF EXISTS {table_name}")
     spark.catalog.createTable(table_name, path=path, source=fmt)
     if partitioned:
@@ -162,9 +171,7 @@ def write_table(df: DataFrame, spec: WriteSpec) -> None:
 
     ``overwrite`` replaces the table's contents, ``append`` adds to them.
     """
-    spark = df.sparkSession
-    if "." in spec.table_name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.table_name.split('.')[0]}")
+    ensure_database(df.sparkSession, spec.table_name)
     (df.write.mode(spec.mode).format(spec.format)
        .option("path", spec.location).saveAsTable(spec.table_name))
 
