@@ -125,10 +125,15 @@ def zorder(
     if num_files is None:
         num_files = files_for(df)
     lead = [quoted(c) for c in partition_by]
+    # A deterministic hash of the whole row breaks ties, so a hot value (one
+    # customer holding a large share of rows) is split over several files
+    # instead of landing in one task.
+    tie = F.xxhash64(*[quoted(c) for c in df.columns])
     if len(cols) == 1:
-        key = [quoted(cols[0])]
+        key = [quoted(cols[0]), tie]
         return df.repartitionByRange(num_files, *lead, *key).sortWithinPartitions(*lead, *key)
     z = "__strata_z"
     with_z = df.withColumn(z, zvalue(df, cols, bits, boundaries))
-    out = with_z.repartitionByRange(num_files, *lead, F.col(z)).sortWithinPartitions(*lead, F.col(z))
+    key = [F.col(z), tie]
+    out = with_z.repartitionByRange(num_files, *lead, *key).sortWithinPartitions(*lead, *key)
     return out.drop(z)

@@ -86,3 +86,13 @@ def test_zorder_keeps_rows_and_clusters(spark):
     spans = (z.withColumn("p", F.spark_partition_id()).groupBy("p")
              .agg(F.countDistinct("Customer_ID").alias("c")).collect())
     assert max(r.c for r in spans) < 400
+
+
+def test_zorder_splits_a_hot_value_over_files(spark):
+    # one customer holds half of the rows
+    rows = [("CU-HOT" if i % 2 else f"CU-{i:05d}", "Furniture", i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "Customer_ID string, Category string, n int")
+    z = zorder(df, ["Customer_ID", "Category"], num_files=8)
+    sizes = [r.c for r in z.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()]
+    assert max(sizes) < 2000
+    assert sorted(z.collect()) == sorted(df.collect())
