@@ -156,6 +156,28 @@ def ensure_database(spark: SparkSession, table_name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{storage_root(spark)}/catalog/{db}.db'")
 
 
+def replace_tables(location: str, frames: dict[str, DataFrame], fmt: str = "parquet") -> str:
+    """Write several tables into one new version at ``location`` and publish them together.
+
+    Either all of them become live or none does, which keeps related tables
+    (such as a state table and totals derived from it) consistent across a stop.
+    """
+    first = next(iter(frames.values()))
+    spark = first.sparkSession
+    version = f"v-{uuid.uuid4().hex}"
+    target = f"{location.rstrip('/')}/{version}"
+    for name, df in frames.items():
+        df.write.mode("errorifexists").format(fmt).save(f"{target}/{name}")
+    _set_current(spark, location, version)
+    return target
+
+
+def read_current_part(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """One table of a version written by :func:`replace_tables`; None when there is none."""
+    v = current_version(spark, location)
+    return None if v is None else spark.read.format(fmt).load(f"{v}/{name}")
+
+
 def register_table(spark: SparkSession, table_name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> None:
     """Point the catalog name ``db.table`` at ``path`` (an external table)."""
