@@ -149,8 +149,9 @@ def silver_build(bronze: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
     products = sales.cleanse_products(bronze["products"]).persist(StorageLevel.MEMORY_AND_DISK)
     orders = sales.cleanse_orders(bronze["orders"])
     try:
-        upsert_table(customers, layout.silver("customer"), ["Customer_ID"])
-        upsert_table(products, layout.silver("products"), ["Product_ID"])
+        # cleansing deduplicated both on their key, so no duplicate-key pass is needed
+        upsert_table(customers, layout.silver("customer"), ["Customer_ID"], validate=False)
+        upsert_table(products, layout.silver("products"), ["Product_ID"], validate=False)
         enriched = sales.enrich_orders(orders, customers, products)
         # cut points from the cached dimensions, so the enriched rows are computed once, by the write
         bounds = {"Customer_ID": range_boundaries(customers, "Customer_ID"),

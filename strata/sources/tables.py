@@ -223,10 +223,14 @@ def check_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``source`` into ``target``: matched rows are replaced whole, new keys
     inserted, target-only rows kept. Keys match by equality, so NULL keys never
-    match. Applying the same source again changes nothing.
+    match. Applying the same source again changes nothing. The source keys
+    are broadcast when their number is bounded, so the target is not shuffled.
     """
+    from strata.session import broadcast_if_bounded
+
     source = source.select(*target.columns)
-    kept = target.join(source.select(*keys), on=list(keys), how="left_anti").select(*target.columns)
+    source_keys = broadcast_if_bounded(source.select(*keys))
+    kept = target.join(source_keys, on=list(keys), how="left_anti").select(*target.columns)
     return kept.unionByName(source)
 
 
