@@ -39,7 +39,6 @@ from strata.config import (
     shipped_sources,
 )
 from strata.operators.layout import range_boundaries, zorder
-from strata.operators.quality import SHIPPED_RULES
 from strata.operators.schema import align_columns, clean_column_names
 from strata.plans import sales
 from strata.session import run_folder

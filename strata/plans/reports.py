@@ -10,13 +10,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.config import CUSTOMER_HEADERS, ORDER_HEADERS, PRODUCT_HEADERS, bronze_names, landed_names
 from strata.functions.dates import ambiguous_day_month, date_layout, parse_mixed_date
 from strata.functions.money import round_money, sum_money
-from strata.operators.quality import SHIPPED_RULES, Rule, RuleSet, cleanse_tables, dedup, rejected_rows, rule_failures
-from strata.operators.schema import align_columns, clean_column_names, quoted
+from strata.operators.quality import SHIPPED_RULES, Rule, cleanse_tables, dedup, rejected_rows, rule_failures
+from strata.operators.schema import align_columns, clean_column_names, quoted, schema_changes
 from strata.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from strata.plans import sales
 from strata.sources.landing import corrupt_files, read_landed_csv
@@ -237,15 +237,7 @@ def schema_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     schemas = {t: _raw(spark, data_dir, t).schema for t in EXPECTED_BY_TABLE}
     for table, headers in EXPECTED_BY_TABLE.items():
-        expected = landed_names(headers)
-        sch = schemas[table]
-        present = [f.name for f in sch.fields]
-        for n in expected:
-            if n not in present:
-                rows.append((table, n, "missing", None))
-        for f in sch.fields:
-            if f.name not in expected:
-                rows.append((table, f.name, "extra", f.dataType.simpleString()))
+        rows += [(table, *change) for change in schema_changes(schemas[table], landed_names(headers))]
     base = {f.name: f.dataType for f in schemas["raw_orders"].fields}
     for f in schemas["raw_orders_drift"].fields:
         if f.name in landed_names(ORDER_HEADERS) and f.name in base and base[f.name] != f.dataType:

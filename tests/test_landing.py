@@ -1,8 +1,6 @@
 import io
 import zipfile
 
-import pytest
-
 from strata.sources.landing import corrupt_files, read_landed_csv, read_landed_excel, read_landed_json
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"

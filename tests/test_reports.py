@@ -53,3 +53,18 @@ def test_unparseable_dates_never_lists_readable_text(spark, sf001):
     bad = reports.unparseable_dates_job(spark, sf001)
     assert bad.filter(parse_mixed_date("order_date_text").isNotNull()).count() == 0
     assert bad.filter("order_date_text = 'n/a'").count() == 1
+
+
+def test_schema_drift_report(spark, sf001):
+    got = {(r.table_name, r.column): (r.change, r.detail) for r in reports.schema_drift_report_job(spark, sf001).collect()}
+    assert got[("raw_orders_drift", "quantity")] == ("missing", None)
+    assert got[("raw_orders_drift", "ship_date")] == ("missing", None)
+    assert got[("raw_orders_drift", "quantaty")] == ("extra", "bigint")
+    assert got[("raw_orders", "landed_at")] == ("extra", "timestamp_ntz")
+    assert not any(t.startswith("raw_customer") or t.startswith("raw_product") for t, _ in got)
+
+
+def test_corrupt_report_on_landed_files(spark, data_root):
+    bad = reports.corrupt_file_report_job(spark, f"{data_root}/sf0.1").collect()
+    # the last order file of a folder with several is truncated
+    assert [(r.path, r.format) for r in bad] == [("raw/order/p00/Orders-0001.json", "json")]
