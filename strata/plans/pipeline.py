@@ -42,7 +42,7 @@ from strata.operators.layout import range_boundaries, zorder
 from strata.operators.schema import align_columns, clean_column_names
 from strata.plans import sales
 from strata.session import run_folder
-from strata.sources.files import read_source, validate_names
+from strata.sources.files import read_source, source_files, validate_names
 from strata.sources.landing import corrupt_files
 from strata.sources.tables import (
     _fs,
@@ -74,9 +74,9 @@ def landed_to_bronze(df: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 def load_bronze(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
     """Read, align, rename and store one source; returns the stored table."""
-    if spec.format == "json" and listing is not None:
-        files = listing.filter(F.col("path").startswith(spec.path.rstrip("/") + "/"))
-        bad = corrupt_files(files).filter(F.col("format") == "json")
+    if spec.format in ("csv", "json", "xlsx"):
+        # files that cannot be parsed are listed beside the bronze table, not silently skipped
+        bad = corrupt_files(source_files(spark, spec, listing))
         replace_table(bad, spec.write.location + "_rejected_files")
     df = to_bronze(read_source(spark, spec, listing), spec.headers)
     replace_table(df, spec.write.location, fmt=spec.write.format, table_name=spec.write.table_name)

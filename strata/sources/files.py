@@ -1,9 +1,9 @@
 """Config-driven reads of raw sources.
 
 A :class:`~strata.config.SourceSpec` names a reader format, a location and
-reader options. CSV and JSON go through Spark's own readers; Excel workbooks,
-for which stock Spark has no reader, are read as binary files and decoded on
-the executors. ``listing`` lets the same specs select files from an existing
+reader options. CSV, JSON and Excel deliveries are read as binary files and
+parsed per file on the executors (see :mod:`strata.sources.landing`); any other
+format goes through ``spark.read``. ``listing`` lets the same specs select files from an existing
 binary file listing (``path``, ``modificationTime``, ``length``, ``content``)
 instead of a folder, matching each spec's location as a path prefix.
 """
@@ -32,14 +32,23 @@ def source_files(spark: SparkSession, spec: SourceSpec, listing: DataFrame | Non
 
 
 def read_source(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
-    """Read one configured source with its format and options."""
+    """Read one configured source with its format and options.
+
+    CSV, JSON and Excel files are read file by file from a binary listing (the
+    source folder, or ``listing``): CSV headers are matched per file, so a
+    delivery whose files order or drop columns differently still lines up,
+    and a JSON file that is not valid gives no rows instead of a corrupt
+    record. Other formats go straight to ``spark.read``.
+    """
+    if spec.format not in SUFFIX:
+        return spark.read.format(spec.format).options(**dict(spec.options)).load(spec.path)
+    files = source_files(spark, spec, listing)
     if spec.format == "xlsx":
         sheet = spec.options.get("dataAddress", "Worksheet").split("!")[0].strip("'")
-        return read_landed_excel(source_files(spark, spec, listing), sheet=sheet)
-    if listing is not None:
-        files = source_files(spark, spec, listing)
-        return read_landed_csv(files) if spec.format == "csv" else read_landed_json(files)
-    return spark.read.format(spec.format).options(**dict(spec.options)).load(spec.path)
+        return read_landed_excel(files, sheet=sheet)
+    if spec.format == "csv":
+        return read_landed_csv(files)
+    return read_landed_json(files)
 
 
 def validate_names(names: Iterable[str], sources: Mapping[str, SourceSpec]) -> list[str]:
