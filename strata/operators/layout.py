@@ -96,7 +96,10 @@ def zvalue(df: DataFrame, cols: Sequence[str], bits: int = 6,
         bounds = bounds[: buckets - 1]
         is_num = isinstance(df.schema[c].dataType, NumericType)
         v = quoted(c).cast("double") if is_num else quoted(c).cast("string")
-        parts.append(F.coalesce(_bucket(v, bounds), F.lit(0)).cast("long"))
+        # spread the column's buckets over its whole bit range, so a column with
+        # few distinct values still sets the high bits of the Z-value
+        spread = buckets // (len(bounds) + 1)
+        parts.append((F.coalesce(_bucket(v, bounds), F.lit(0)) * F.lit(spread)).cast("long"))
     z = F.lit(0).cast("long")
     n = len(parts)
     for b in range(bits):

@@ -30,3 +30,9 @@ def test_dedup_reduces_before_shuffle(spark, sf001):
 def test_snapshot_partial_aggregation(spark, sf001):
     plan = _plan(sales.snapshot_job(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_no_single_partition_steps(spark, sf001):
+    for df in (sales.kpi_report_job(spark, sf001), sales.enriched_job(spark, sf001),
+               sales.top_customers_by_year_job(spark, sf001), sales.yearly_profit_growth_job(spark, sf001)):
+        assert "SinglePartition" not in _plan(df)

@@ -96,3 +96,33 @@ def test_zorder_splits_a_hot_value_over_files(spark):
     sizes = [r.c for r in z.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()]
     assert max(sizes) < 2000
     assert sorted(z.collect()) == sorted(df.collect())
+
+
+def test_zorder_lets_lookups_skip_files(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    cats = ["Furniture", "Office Supplies", "Technology", "Toys"]
+    rows = [(f"CU-{(i * 7919) % 1000:05d}", cats[(i * 31) % 4], i) for i in range(20000)]
+    df = spark.createDataFrame(rows, "Customer_ID string, Category string, n int")
+    loc = run_folder(spark, "t-zskip")
+    zorder(df, ["Customer_ID", "Category"], num_files=16).write.parquet(loc)
+    files = glob.glob(f"{loc}/*.parquet")
+    assert len(files) == 16
+
+    def touched(col, value):
+        n = 0
+        for f in files:
+            meta = pq.ParquetFile(f).metadata
+            idx = meta.schema.names.index(col)
+            for g in range(meta.num_row_groups):
+                st = meta.row_group(g).column(idx).statistics
+                if st.min <= value <= st.max:
+                    n += 1
+                    break
+        return n
+
+    # a plain unordered layout would touch all 16 files for either lookup
+    assert touched("Customer_ID", "CU-00500") <= 4
+    assert touched("Category", "Technology") <= 10
