@@ -6,9 +6,7 @@ summary numbers reach the Spark driver.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,25 +28,32 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- dates ---------------------------------------------------------------------
 
 
-def count_unreadable_dates(parsed: DataFrame, text: str = "Order_Date_text", date: str = "Order_Date") -> int:
-    """How many non-empty date texts did not parse (one aggregate; the number is logged)."""
-    n = parsed.filter(F.col(text).isNotNull() & (F.col(text) != "") & F.col(date).isNull()).count()
-    logging.getLogger("strata.dates").warning("%d order-date texts could not be read", n)
-    return n
+def observe_unreadable_dates(parsed: DataFrame, text: str = "Order_Date_text",
+                             date: str = "Order_Date") -> tuple[DataFrame, Observation]:
+    """Attach a count of non-empty date texts that did not parse.
+
+    The count is collected by ``DataFrame.observe`` while the caller's own
+    action computes the rows, so it costs no extra pass; read it with
+    ``observation.get["unreadable_dates"]`` afterwards. It also shows in the
+    query's observed metrics (event log, listeners).
+    """
+    obs = Observation("unreadable_order_dates")
+    bad = F.col(text).isNotNull() & (F.col(text) != "") & F.col(date).isNull()
+    observed = parsed.observe(obs, F.sum(F.when(bad, 1).otherwise(0)).alias("unreadable_dates"),
+                              F.count(F.lit(1)).alias("lines"))
+    return observed, obs
 
 
-def parse_mixed_dates_job(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+def parse_mixed_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its date text and the parsed date (NULL when unreadable).
 
-    With ``report`` the number of unreadable texts is counted and logged;
-    ``unparseable_dates`` lists them.
+    The number of unreadable texts is observed as the rows are computed;
+    ``unparseable_dates`` lists the texts themselves.
     """
     raw = _raw(spark, data_dir, "raw_orders")
     parsed = raw.select(F.col("row_id").alias("Row_ID"), F.col("order_date").alias("Order_Date_text"),
                         parse_mixed_date("order_date").alias("Order_Date"))
-    if report:
-        count_unreadable_dates(parsed)
-    return parsed
+    return observe_unreadable_dates(parsed)[0]
 
 
 def unparseable_dates(orders: DataFrame, col: str = "order_date") -> DataFrame:

@@ -68,3 +68,14 @@ def test_corrupt_report_on_landed_files(spark, data_root):
     bad = reports.corrupt_file_report_job(spark, f"{data_root}/sf0.1").collect()
     # the last order file of a folder with several is truncated
     assert [(r.path, r.format) for r in bad] == [("raw/order/p00/Orders-0001.json", "json")]
+
+
+def test_unreadable_dates_are_observed_without_extra_pass(spark, sf001):
+    from strata.functions.dates import parse_mixed_date
+    raw = spark.read.parquet(f"{sf001}/raw_orders.parquet")
+    parsed = raw.select(F.col("order_date").alias("Order_Date_text"), parse_mixed_date("order_date").alias("Order_Date"))
+    observed, obs = reports.observe_unreadable_dates(parsed)
+    rows = observed.collect()
+    bad = sum(1 for r in rows if r.Order_Date_text not in (None, "") and r.Order_Date is None)
+    assert obs.get["unreadable_dates"] == bad > 0
+    assert obs.get["lines"] == len(rows)
