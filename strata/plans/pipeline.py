@@ -45,7 +45,7 @@ from strata.session import run_folder
 from strata.sources.files import read_source, source_files, validate_names
 from strata.sources.landing import corrupt_files
 from strata.sources.tables import (
-    _fs,
+    hadoop_fs,
     read_current,
     read_parquet_table,
     replace_table,
@@ -216,12 +216,12 @@ def _marker(layout: Layout, run_id: str, step: str) -> str:
 
 
 def _done(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return fs.exists(p)
 
 
 def _mark(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     fs.create(p, True).close()
 
 

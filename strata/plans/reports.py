@@ -258,7 +258,9 @@ def corrupt_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the raw order delivery for a quick look."""
-    return _raw(spark, data_dir, "raw_orders").limit(5)
+    from strata.sources.tables import preview
+
+    return preview(_raw(spark, data_dir, "raw_orders"), 5)
 
 
 # --- sketches -------------------------------------------------------------------

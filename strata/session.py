@@ -1,8 +1,8 @@
 """Session-derived settings: the shared storage root and broadcast bounds.
 
 Jobs that store tables or cut lineage put their files under the folder the
-cluster names in ``spark.checkpoint.dir``; the library never invents a local
-temporary folder.
+cluster names in ``spark.checkpoint.dir`` (falling back to the session's
+warehouse folder); the library never invents a local temporary folder.
 """
 
 from __future__ import annotations
@@ -17,12 +17,19 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
+    """The shared folder for stored tables and lineage cuts.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
+    else the session's warehouse folder, ``spark.sql.warehouse.dir``, which is
+    where Spark keeps managed tables anyway. On a cluster both name storage
+    every executor can reach.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jsc = spark.sparkContext._jsc.sc()
-        opt = jsc.getCheckpointDir()
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")

@@ -30,6 +30,14 @@ def read_table_path(spark: SparkSession, location: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).load(location)
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows of ``df`` for a quick look; with ``order_by`` the same rows every time.
+
+    Without an order Spark stops reading as soon as it has ``n`` rows.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def read_table_name(spark: SparkSession, name: str) -> DataFrame:
     """Query a catalog table by its (database-qualified) name from SQL."""
     return spark.sql(f"SELECT * FROM {name}")
@@ -50,14 +58,15 @@ def read_table_name(spark: SparkSession, name: str) -> DataFrame:
 POINTER = "_CURRENT"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` serving ``path`` (HDFS, object stores, local) and the ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _pointers(spark: SparkSession, location: str) -> list[str]:
-    fs, base = _fs(spark, location.rstrip("/"))
+    fs, base = hadoop_fs(spark, location.rstrip("/"))
     if not fs.exists(base):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(base)]
@@ -74,7 +83,7 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     pointers = _pointers(spark, location)
     if not pointers:
         return None
-    fs, pointer = _fs(spark, f"{location.rstrip('/')}/{pointers[-1]}")
+    fs, pointer = hadoop_fs(spark, f"{location.rstrip('/')}/{pointers[-1]}")
     stream = fs.open(pointer)
     try:
         jio = spark.sparkContext._jvm.java.io
@@ -89,7 +98,7 @@ def _set_current(spark: SparkSession, location: str, version: str) -> None:
     jvm = spark.sparkContext._jvm
     pointers = _pointers(spark, location)
     seq = int(pointers[-1].rsplit("-", 1)[1]) + 1 if pointers else 1
-    fs, pointer = _fs(spark, f"{location.rstrip('/')}/{POINTER}-{seq:012d}")
+    fs, pointer = hadoop_fs(spark, f"{location.rstrip('/')}/{POINTER}-{seq:012d}")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
