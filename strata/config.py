@@ -18,6 +18,9 @@ CUSTOMER_HEADERS = [
     "Country", "City", "State", "Postal Code", "Region",
 ]
 PRODUCT_HEADERS = ["Product ID", "Category", "Sub-Category", "Product Name", "State", "Price per product"]
+# Columns some product deliveries add; kept (with NULL values, like any extra
+# column) even when no file of a run carries them, so the table schema is stable.
+PRODUCT_OPTIONAL_HEADERS = ["Supplier Code"]
 ORDER_HEADERS = [
     "Customer ID", "Discount", "Order Date", "Order ID", "Price", "Product ID",
     "Profit", "Quantity", "Row ID", "Ship Date", "Ship Mode",
@@ -69,6 +72,7 @@ class SourceSpec:
     write: WriteSpec
     options: Mapping[str, str] = field(default_factory=dict)
     headers: Sequence[str] = ()
+    optional_headers: Sequence[str] = ()
 
     @staticmethod
     def from_dict(d: Mapping) -> "SourceSpec":
@@ -80,6 +84,7 @@ class SourceSpec:
             write=WriteSpec.from_dict(d["bronze_write"]),
             options=opts,
             headers=tuple(d.get("headers") or ()),
+            optional_headers=tuple(d.get("optional_headers") or ()),
         )
 
 
@@ -96,6 +101,7 @@ def shipped_sources(landing_dir: str, bronze_dir: str, database: str = "bronze")
             WriteSpec(f"{database}.products", f"{bronze_dir}/products"),
             {"header": "true", "inferSchema": "true", "quote": '"', "escape": '"'},
             PRODUCT_HEADERS,
+            PRODUCT_OPTIONAL_HEADERS,
         ),
         "Orders": SourceSpec(
             "Orders", "json", f"{landing_dir}/order",

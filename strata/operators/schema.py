@@ -68,6 +68,15 @@ def align_columns(
     return df.select(*cols)
 
 
+def with_optional_columns(df: DataFrame, optional: Sequence[str], dtype: DataType | None = None) -> DataFrame:
+    """Append the ``optional`` columns ``df`` lacks, as typed NULLs (string by default)."""
+    missing = [c for c in optional if c not in df.columns]
+    if not missing:
+        return df
+    t = dtype or StringType()
+    return df.select("*", *[F.lit(None).cast(t).alias(c) for c in missing])
+
+
 def cleaned_name(name: str) -> str:
     """Replace every space and hyphen by an underscore, keeping case."""
     return name.replace(" ", "_").replace("-", "_")

@@ -39,7 +39,7 @@ from strata.config import (
     shipped_sources,
 )
 from strata.operators.layout import range_boundaries, zorder
-from strata.operators.schema import align_columns, clean_column_names
+from strata.operators.schema import align_columns, clean_column_names, with_optional_columns
 from strata.plans import sales
 from strata.session import run_folder
 from strata.sources.files import read_source, source_files, validate_names
@@ -78,7 +78,8 @@ def load_bronze(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None
         # files that cannot be parsed are listed beside the bronze table, not silently skipped
         bad = corrupt_files(source_files(spark, spec, listing))
         replace_table(bad, spec.write.location + "_rejected_files")
-    df = to_bronze(read_source(spark, spec, listing), spec.headers)
+    raw = with_optional_columns(read_source(spark, spec, listing), spec.optional_headers)
+    df = to_bronze(raw, spec.headers)
     replace_table(df, spec.write.location, fmt=spec.write.format, table_name=spec.write.table_name)
     return read_current(spark, spec.write.location, spec.write.format)
 

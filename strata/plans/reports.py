@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from strata.config import CUSTOMER_HEADERS, ORDER_HEADERS, PRODUCT_HEADERS, bronze_names, landed_names
+from strata.config import (
+    CUSTOMER_HEADERS,
+    ORDER_HEADERS,
+    PRODUCT_HEADERS,
+    PRODUCT_OPTIONAL_HEADERS,
+    bronze_names,
+    landed_names,
+)
 from strata.functions.dates import ambiguous_day_month, date_layout, parse_mixed_date
 from strata.functions.money import round_money, sum_money
 from strata.operators.quality import SHIPPED_RULES, Rule, cleanse_tables, dedup, rejected_rows, rule_failures
-from strata.operators.schema import align_columns, clean_column_names, quoted, schema_changes
+from strata.operators.schema import align_columns, clean_column_names, quoted, schema_changes, with_optional_columns
 from strata.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from strata.plans import sales
 from strata.sources.landing import corrupt_files, read_landed_csv
@@ -224,7 +231,7 @@ def align_drifted_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_column_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _raw(spark, data_dir, "landing_files")
-    return clean_column_names(read_landed_csv(files))
+    return clean_column_names(with_optional_columns(read_landed_csv(files), PRODUCT_OPTIONAL_HEADERS))
 
 
 EXPECTED_BY_TABLE = {

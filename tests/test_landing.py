@@ -83,3 +83,18 @@ def test_corrupt_files(spark):
     got = sorted((r.path, r.format) for r in corrupt_files(files).collect())
     assert got == [("raw/customer/junk.xlsx", "xlsx"), ("raw/customer/nosheet.xlsx", "xlsx"),
                    ("raw/order/bad.json", "json"), ("raw/product/bad.csv", "csv"), ("raw/product/latin.csv", "csv")]
+
+
+def test_bronze_products_schema_is_stable(spark):
+    from strata.config import PRODUCT_HEADERS, PRODUCT_OPTIONAL_HEADERS
+    from strata.operators.schema import with_optional_columns
+    from strata.plans.pipeline import to_bronze
+
+    plain = b"Product ID,Category\nP1,Chairs\n"
+    with_code = b"Product ID,Supplier Code,State\nP2,S9,Ohio\n"
+    for files in ([("raw/product/a.csv", plain)], [("raw/product/a.csv", plain), ("raw/product/b.csv", with_code)]):
+        df = to_bronze(with_optional_columns(read_landed_csv(_files(spark, files)), PRODUCT_OPTIONAL_HEADERS),
+                       PRODUCT_HEADERS)
+        assert df.columns == ["Product_ID", "Category", "Sub_Category", "Product_Name", "State",
+                              "Price_per_product", "Supplier_Code"]
+        assert all(r.Supplier_Code is None for r in df.collect())
