@@ -27,6 +27,9 @@ ORDER_HEADERS = [
 ]
 HEADERS = {"customer": CUSTOMER_HEADERS, "products": PRODUCT_HEADERS, "orders": ORDER_HEADERS}
 
+# Order fields kept as the text the source wrote (discounts come as 0.2 or "20%").
+ORDER_TEXT_COLUMNS = ["Discount"]
+
 # Columns the silver layer keeps from each bronze table.
 SILVER_CUSTOMER_COLUMNS = ["Customer_Name", "Customer_ID", "Country"]
 SILVER_PRODUCT_COLUMNS = ["Product_ID", "Category", "Sub_Category"]
@@ -73,6 +76,7 @@ class SourceSpec:
     options: Mapping[str, str] = field(default_factory=dict)
     headers: Sequence[str] = ()
     optional_headers: Sequence[str] = ()
+    text_columns: Sequence[str] = ()
 
     @staticmethod
     def from_dict(d: Mapping) -> "SourceSpec":
@@ -85,6 +89,7 @@ class SourceSpec:
             options=opts,
             headers=tuple(d.get("headers") or ()),
             optional_headers=tuple(d.get("optional_headers") or ()),
+            text_columns=tuple(d.get("text_columns") or ()),
         )
 
 
@@ -108,6 +113,8 @@ def shipped_sources(landing_dir: str, bronze_dir: str, database: str = "bronze")
             WriteSpec(f"{database}.orders", f"{bronze_dir}/orders"),
             {"multiLine": "true"},
             ORDER_HEADERS,
+            (),
+            ORDER_TEXT_COLUMNS,
         ),
         "Customer": SourceSpec(
             "Customer", "xlsx", f"{landing_dir}/customer",

@@ -48,7 +48,7 @@ def read_source(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None
         return read_landed_excel(files, sheet=sheet)
     if spec.format == "csv":
         return read_landed_csv(files)
-    return read_landed_json(files)
+    return read_landed_json(files, text_columns=spec.text_columns)
 
 
 def validate_names(names: Iterable[str], sources: Mapping[str, SourceSpec]) -> list[str]:

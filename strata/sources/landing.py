@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -314,17 +314,23 @@ def infer_json_schema(files: DataFrame) -> StructType:
     ])
 
 
-def read_landed_json(files: DataFrame, schema: StructType | None = None) -> DataFrame:
+def read_landed_json(files: DataFrame, schema: StructType | None = None,
+                     text_columns: Sequence[str] = ()) -> DataFrame:
     """All objects of the multi-line JSON files in ``files``, one row each.
 
     With the schema inferred by :func:`infer_json_schema` (or the one given),
     each file is parsed by ``from_json``, the parser behind ``spark.read.json``,
     so text fields keep numbers as written (``0.0``, ``20%``). Files that are
     not valid JSON give no rows; a field absent from an object is NULL.
+    ``text_columns`` are read as text whatever their values look like, so
+    their type does not depend on which files arrived.
     """
     files = landed(files, ".json")
     if schema is None:
         schema = infer_json_schema(files)
+    if text_columns:
+        schema = StructType([StructField(f.name, StringType()) if f.name in text_columns else f
+                             for f in schema.fields])
     docs = files.select(F.from_json(F.col("content").cast("string"), ArrayType(schema)).alias("doc"))
     rows = docs.select(F.explode("doc").alias("r"))
     return rows.select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])

@@ -98,3 +98,10 @@ def test_bronze_products_schema_is_stable(spark):
         assert df.columns == ["Product_ID", "Category", "Sub_Category", "Product_Name", "State",
                               "Price_per_product", "Supplier_Code"]
         assert all(r.Supplier_Code is None for r in df.collect())
+
+
+def test_json_text_columns_keep_text_at_any_scale(spark):
+    a = b'[{"Order ID": "O1", "Discount": 0.0}, {"Order ID": "O2", "Discount": 0.25}]'
+    df = read_landed_json(_files(spark, [("raw/order/a.json", a)]), text_columns=["Discount"])
+    assert dict(df.dtypes)["Discount"] == "string"
+    assert sorted(r.Discount for r in df.collect()) == ["0.0", "0.25"]
