@@ -106,3 +106,15 @@ def test_rule_failures_counts(spark):
     df = spark.createDataFrame([("1",), ("1",), (None,), ("",), (" ",)], "Order_ID string")
     got = {(r.column, r.rule): r.failed for r in rule_failures(df, "orders", SHIPPED_RULES["orders"]).collect()}
     assert got == {("Order_ID", "not_null"): 1, ("Order_ID", "not_empty"): 2, ("duplicate_key", "duplicate_key"): 1}
+
+
+def test_dedup_with_a_key_holding_a_third_of_rows(spark):
+    rows = [("HOT" if i % 3 == 0 else f"K{i}", f"v{(i * 7) % 101:03d}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v string, n int").repartition(6)
+    out = {r.k: (r.v, r.n) for r in dedup(df, ["k"]).collect()}
+    hot = min((v, n) for k, v, n in rows if k == "HOT")
+    assert out["HOT"] == hot
+    assert len(out) == 1 + sum(1 for k, _, _ in rows if k != "HOT")
+    plan = dedup(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    # survivors are reduced per map task before the shuffle
+    assert "Partial" in plan and "WindowGroupLimit" in plan
