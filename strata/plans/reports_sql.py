@@ -5,7 +5,7 @@ queries are stated by the rows they must end with, so the same SQL checks
 the batch job and its storage or streaming round trip.
 """
 
-from strata.plans.sales_sql import CLEANSED_CTES, PARSED_ORDER_DATE
+from strata.plans.sales_sql import CLEANSED_CTES, ENRICH_ORDERS_SQL, PARSED_ORDER_DATE
 
 NAME_RULE = r"regexp_matches({c}, '^[\p{{L}}]+( [\p{{L}}]+)*\n?$')"
 
@@ -202,3 +202,14 @@ SELECT Category, Sub_Category, Customer_ID, Order_Year, CAST(Total_Profit AS DOU
 SCAN_TABLE_PATH_SQL = "SELECT * FROM raw_orders"
 SCAN_TABLE_NAME_SQL = "SELECT * FROM raw_customers"
 WRITE_TABLE_SQL = "SELECT * FROM raw_products"
+
+# The drifted delivery lacks ship_date and misspells quantity; neither is used by the
+# enrichment, so its cleansed and enriched rows come from the same statement over it.
+_ENRICHED_DRIFT = ENRICH_ORDERS_SQL.replace(
+    "FROM raw_orders WHERE order_id IS NOT NULL", "FROM raw_orders_drift WHERE order_id IS NOT NULL")
+REBUILD_YEAR_PARTITION_SQL = f"""
+WITH n AS ({_ENRICHED_DRIFT}),
+o AS ({ENRICH_ORDERS_SQL})
+SELECT * FROM n
+UNION ALL
+SELECT * FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.Order_year IS NOT DISTINCT FROM o.Order_year)"""

@@ -38,6 +38,7 @@ PAIRS = {
     "gold_build": (pipeline.gold_build_job, sales_sql.SALES_SNAPSHOT_SQL),
     "refresh_restart": (pipeline.refresh_restart_job, sales_sql.SALES_SNAPSHOT_SQL),
     "medallion_refresh": (pipeline.medallion_refresh_job, sales_sql.PROFIT_BY_YEAR_SQL),
+    "rebuild_year_partition": (pipeline.rebuild_year_partition_job, reports_sql.REBUILD_YEAR_PARTITION_SQL),
 }
 
 

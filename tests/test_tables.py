@@ -126,3 +126,16 @@ def test_zorder_lets_lookups_skip_files(spark):
     # a plain unordered layout would touch all 16 files for either lookup
     assert touched("Customer_ID", "CU-00500") <= 4
     assert touched("Category", "Technology") <= 10
+
+
+def test_rebuild_replaces_only_years_in_the_new_rows(spark):
+    from strata.plans.pipeline import rebuild_year_partitions
+
+    loc = run_folder(spark, "t-rebuild")
+    old = spark.createDataFrame([(1, 2020), (2, 2021), (3, None), (4, 2022)], "id int, Order_year int")
+    write_partitioned(old, loc, "Order_year")
+    new = spark.createDataFrame([(10, 2021), (11, None), (12, 2021)], "id int, Order_year int")
+    rebuild_year_partitions(new, loc)
+    rebuild_year_partitions(new, loc)
+    got = sorted(((r.id, r.Order_year) for r in read_current(spark, loc).collect()), key=str)
+    assert got == sorted([(1, 2020), (4, 2022), (10, 2021), (12, 2021), (11, None)], key=str)
