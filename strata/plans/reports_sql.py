@@ -5,7 +5,7 @@ queries are stated by the rows they must end with, so the same SQL checks
 the batch job and its storage or streaming round trip.
 """
 
-from strata.plans.sales_sql import CLEANSED_CTES, ENRICH_ORDERS_SQL, PARSED_ORDER_DATE
+from strata.plans.sales_sql import CLEANSED_CTES, ENRICH_ORDERS_SQL, KPI_REPORT_SQL, PARSED_ORDER_DATE
 
 NAME_RULE = r"regexp_matches({c}, '^[\p{{L}}]+( [\p{{L}}]+)*\n?$')"
 
@@ -213,3 +213,10 @@ o AS ({ENRICH_ORDERS_SQL})
 SELECT * FROM n
 UNION ALL
 SELECT * FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.Order_year IS NOT DISTINCT FROM o.Order_year)"""
+
+KPI_CONSISTENCY_CHECK_SQL = KPI_REPORT_SQL.replace(
+    "\nSELECT 'year' AS kpi", "\n, k AS (SELECT 'year' AS kpi", 1) + """)
+, t AS (SELECT sum(Total_Profit) AS s FROM snapshot)
+SELECT kpi, count(*) AS groups, CAST(sum(TOTAL_PROFIT) AS DOUBLE) AS total, CAST((SELECT s FROM t) AS DOUBLE) AS snapshot_total,
+       abs(sum(TOTAL_PROFIT) - (SELECT s FROM t)) <= 0.005 * count(*) AS consistent
+FROM k GROUP BY kpi"""

@@ -39,6 +39,7 @@ PAIRS = {
     "refresh_restart": (pipeline.refresh_restart_job, sales_sql.SALES_SNAPSHOT_SQL),
     "medallion_refresh": (pipeline.medallion_refresh_job, sales_sql.PROFIT_BY_YEAR_SQL),
     "rebuild_year_partition": (pipeline.rebuild_year_partition_job, reports_sql.REBUILD_YEAR_PARTITION_SQL),
+    "kpi_consistency_check": (reports.kpi_consistency_check_job, reports_sql.KPI_CONSISTENCY_CHECK_SQL),
 }
 
 
