@@ -220,3 +220,33 @@ KPI_CONSISTENCY_CHECK_SQL = KPI_REPORT_SQL.replace(
 SELECT kpi, count(*) AS groups, CAST(sum(TOTAL_PROFIT) AS DOUBLE) AS total, CAST((SELECT s FROM t) AS DOUBLE) AS snapshot_total,
        abs(sum(TOTAL_PROFIT) - (SELECT s FROM t)) <= 0.005 * count(*) AS consistent
 FROM k GROUP BY kpi"""
+
+
+def _expected_columns() -> str:
+    from strata.config import CUSTOMER_HEADERS, ORDER_HEADERS, PRODUCT_HEADERS, landed_names
+
+    by_table = {"raw_orders": ORDER_HEADERS, "raw_orders_drift": ORDER_HEADERS,
+                "raw_customers": CUSTOMER_HEADERS, "raw_customer_updates": CUSTOMER_HEADERS,
+                "raw_products": PRODUCT_HEADERS, "raw_product_updates": PRODUCT_HEADERS}
+    return ", ".join(f"('{t}', '{c}')" for t, hs in by_table.items() for c in landed_names(hs))
+
+
+# DuckDB type names and the Spark names the report uses for them.
+_SPARK_TYPE = ("CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+               "WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' "
+               "WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END")
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH expected(table_name, column_name) AS (VALUES {_expected_columns()}),
+actual AS (SELECT table_name, column_name, {_SPARK_TYPE} AS t FROM information_schema.columns
+           WHERE table_name IN (SELECT DISTINCT table_name FROM expected))
+SELECT e.table_name, e.column_name AS "column", 'missing' AS change, CAST(NULL AS VARCHAR) AS detail
+FROM expected e LEFT JOIN actual a USING (table_name, column_name) WHERE a.column_name IS NULL
+UNION ALL
+SELECT a.table_name, a.column_name, 'extra', a.t
+FROM actual a LEFT JOIN expected e USING (table_name, column_name) WHERE e.column_name IS NULL
+UNION ALL
+SELECT d.table_name, d.column_name, 'type_changed', d.t
+FROM actual d JOIN actual r ON r.table_name = 'raw_orders' AND r.column_name = d.column_name
+JOIN expected e ON e.table_name = 'raw_orders' AND e.column_name = d.column_name
+WHERE d.table_name = 'raw_orders_drift' AND d.t <> r.t"""

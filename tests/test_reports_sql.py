@@ -40,6 +40,7 @@ PAIRS = {
     "medallion_refresh": (pipeline.medallion_refresh_job, sales_sql.PROFIT_BY_YEAR_SQL),
     "rebuild_year_partition": (pipeline.rebuild_year_partition_job, reports_sql.REBUILD_YEAR_PARTITION_SQL),
     "kpi_consistency_check": (reports.kpi_consistency_check_job, reports_sql.KPI_CONSISTENCY_CHECK_SQL),
+    "schema_drift_report": (reports.schema_drift_report_job, reports_sql.SCHEMA_DRIFT_REPORT_SQL),
 }
 
 
