@@ -34,6 +34,7 @@ from strata.config import (
     ORDER_HEADERS,
     PRODUCT_HEADERS,
     SourceSpec,
+    WriteSpec,
     bronze_names,
     landed_names,
     shipped_sources,
@@ -41,17 +42,22 @@ from strata.config import (
 from strata.operators.layout import range_boundaries, zorder
 from strata.operators.schema import align_columns, clean_column_names, with_optional_columns
 from strata.plans import sales
+from strata.plans.reports import align_orders_like, rejected_customers
 from strata.session import run_folder
 from strata.sources.files import read_source, source_files, validate_names
 from strata.sources.landing import corrupt_files
 from strata.sources.tables import (
+    current_version,
     hadoop_fs,
     read_current,
     read_parquet_table,
+    read_table_name,
     replace_table,
     upsert_table,
     write_partitioned,
+    write_table,
 )
+from strata.streaming.orders import upsert_latest
 
 SILVER_CLUSTER = ["Customer_ID", "Category"]
 SNAPSHOT_COLUMNS = ["Category", "Sub_Category", "Customer_ID", "Order_Year", "Total_Profit"]
@@ -329,8 +335,6 @@ def upsert_change_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer rows cleansing drops, with reasons, beside the silver customer table."""
-    from strata.plans.reports import rejected_customers
-
     layout = Layout(run_folder(spark, "layers"))
     bronze = sales.bronze_customers(spark, data_dir)
     upsert_table(sales.cleanse_customers(bronze), layout.silver("customer"), ["Customer_ID"])
@@ -343,9 +347,6 @@ def quarantine_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def write_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the product delivery at a location under a database-qualified name; read it back by name."""
-    from strata.config import WriteSpec
-    from strata.sources.tables import write_table
-
     folder = run_folder(spark, "write-table")
     name = f"strata_bronze.products_{folder.rsplit('-', 1)[1]}"
     spec = WriteSpec(table_name=name, location=f"{folder}/products", mode="overwrite", format="parquet")
@@ -368,8 +369,6 @@ def scan_table_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_table_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from strata.sources.tables import read_table_name
-
     folder = run_folder(spark, "raw-customers")
     name = f"strata_landing.raw_customers_{folder.rsplit('-', 1)[1]}"
     replace_table(read_parquet_table(spark, data_dir, "raw_customers"), folder, table_name=name)
@@ -396,8 +395,6 @@ def rebuild_year_partitions(new_rows: DataFrame, location: str, partition_col: s
 
     Uses Spark's dynamic partition overwrite on the live table version.
     """
-    from strata.sources.tables import current_version
-
     spark = new_rows.sparkSession
     target = current_version(spark, location)
     if target is None:
@@ -408,8 +405,6 @@ def rebuild_year_partitions(new_rows: DataFrame, location: str, partition_col: s
 
 
 def rebuild_year_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from strata.plans.reports import align_orders_like
-
     location = run_folder(spark, "enriched")
     orders, customers, products = sales.cleansed_inputs(spark, data_dir)
     customers = customers.persist(StorageLevel.MEMORY_AND_DISK)
@@ -432,8 +427,6 @@ def latest_line_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fact table: first every file landed before the last landing day, then
     the rest, then the last day again.
     """
-    from strata.streaming.orders import upsert_latest
-
     raw = read_parquet_table(spark, data_dir, "raw_orders")
     location = run_folder(spark, "current-lines")
     last_day = raw.agg(F.max(F.to_date("landed_at")).alias("d")).first()["d"]

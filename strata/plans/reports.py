@@ -17,6 +17,7 @@ from strata.config import (
     PRODUCT_OPTIONAL_HEADERS,
     bronze_names,
     landed_names,
+    shipped_sources,
 )
 from strata.functions.dates import ambiguous_day_month, date_layout, parse_mixed_date
 from strata.functions.money import round_money, sum_money
@@ -24,8 +25,10 @@ from strata.operators.quality import SHIPPED_RULES, Rule, cleanse_tables, dedup,
 from strata.operators.schema import align_columns, clean_column_names, quoted, schema_changes, with_optional_columns
 from strata.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from strata.plans import sales
-from strata.sources.landing import corrupt_files, read_landed_csv
-from strata.sources.tables import read_parquet_table
+from strata.session import broadcast_if_bounded, run_folder
+from strata.sources.files import read_sources
+from strata.sources.landing import corrupt_files, read_landed_csv, read_landed_excel, read_landed_json
+from strata.sources.tables import preview, read_parquet_table
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -265,8 +268,6 @@ def corrupt_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the raw order delivery for a quick look."""
-    from strata.sources.tables import preview
-
     return preview(_raw(spark, data_dir, "raw_orders"), 5)
 
 
@@ -301,8 +302,6 @@ def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_order_lines(orders: DataFrame, raw_customer_ids: DataFrame, customers: DataFrame,
                        raw_product_ids: DataFrame, products: DataFrame) -> DataFrame:
     """Cleansed orders that the inner joins drop, counted by the first reason that applies."""
-    from strata.session import broadcast_if_bounded
-
     def flags(ids: DataFrame, key: str, name: str) -> DataFrame:
         return broadcast_if_bounded(ids.select(F.col(key).alias(key)).distinct().withColumn(name, F.lit(True)))
 
@@ -380,24 +379,16 @@ def scan_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object of the landed order JSON files (invalid files give no rows)."""
-    from strata.sources.landing import read_landed_json
-
     return read_landed_json(_raw(spark, data_dir, "landing_files"))
 
 
 def scan_excel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of the Worksheet sheet of the landed customer workbooks, as text."""
-    from strata.sources.landing import read_landed_excel
-
     return read_landed_excel(_raw(spark, data_dir, "landing_files"), sheet="Worksheet")
 
 
 def read_configured_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the three configured sources by name; one row per source with its rows and columns."""
-    from strata.config import shipped_sources
-    from strata.session import run_folder
-    from strata.sources.files import read_sources
-
     sources = shipped_sources("raw", run_folder(spark, "unused-bronze"))
     frames = read_sources(spark, ["Products", "Orders", "Customer"], sources, _raw(spark, data_dir, "landing_files"))
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import (
@@ -199,8 +199,6 @@ def top_customers_by_year(customer_year: DataFrame, k: int = 10) -> DataFrame:
     ``row_number() <= k`` lets Spark keep only the top ``k`` per year in each
     map task before the shuffle.
     """
-    from pyspark.sql import Window
-
     rows = customer_year.filter(F.col("ORDER_YEAR").isNotNull() & F.col("TOTAL_PROFIT").isNotNull())
     w = Window.partitionBy("ORDER_YEAR").orderBy(F.col("TOTAL_PROFIT").desc(), F.col("CUSTOMER_ID").asc_nulls_last())
     ranked = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

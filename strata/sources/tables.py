@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import WriteSpec
+from strata.operators.layout import files_for
+from strata.session import broadcast_if_bounded, storage_root
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -158,8 +160,6 @@ def ensure_database(spark: SparkSession, table_name: str) -> None:
     """Create the database of ``db.table`` if missing, placed under the shared storage root."""
     if "." not in table_name:
         return
-    from strata.session import storage_root
-
     db = table_name.split(".")[0]
     if not spark.catalog.databaseExists(db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{storage_root(spark)}/catalog/{db}.db'")
@@ -235,8 +235,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     match. Applying the same source again changes nothing. The source keys
     are broadcast when their number is bounded, so the target is not shuffled.
     """
-    from strata.session import broadcast_if_bounded
-
     source = source.select(*target.columns)
     source_keys = broadcast_if_bounded(source.select(*keys))
     kept = target.join(source_keys, on=list(keys), how="left_anti").select(*target.columns)
@@ -267,8 +265,6 @@ def upsert_table(
     if target is None or target.isEmpty():
         out = source.repartitionByRange(first_load_files, *keys).sortWithinPartitions(*keys)
     else:
-        from strata.operators.layout import files_for
-
         merged = upsert(target, source, keys)
         out = merged.repartitionByRange(files_for(merged, bytes_per_file), *keys).sortWithinPartitions(*keys)
     return replace_table(out, location, fmt=fmt, table_name=table_name)
