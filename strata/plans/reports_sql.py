@@ -249,3 +249,15 @@ SELECT d.table_name, d.column_name, 'type_changed', d.t
 FROM actual d JOIN actual r ON r.table_name = 'raw_orders' AND r.column_name = d.column_name
 JOIN expected e ON e.table_name = 'raw_orders' AND e.column_name = d.column_name
 WHERE d.table_name = 'raw_orders_drift' AND d.t <> r.t"""
+
+_ORDER_JSON_SHAPE = ('[{"Customer ID":"VARCHAR","Discount":"VARCHAR","Order Date":"VARCHAR","Order ID":"VARCHAR",'
+                     '"Price":"DOUBLE","Product ID":"VARCHAR","Profit":"DOUBLE","Quantity":"BIGINT","Row ID":"BIGINT",'
+                     '"Ship Date":"VARCHAR","Ship Mode":"VARCHAR"}]')
+BRONZE_LOAD_ORDERS_SQL = f"""
+WITH docs AS (SELECT decode(content) AS t FROM landing_files
+              WHERE lower(path) LIKE '%.json' AND json_valid(decode(content))),
+objs AS (SELECT unnest(json_transform(t, '{_ORDER_JSON_SHAPE}')) AS r FROM docs)
+SELECT r."Customer ID" AS Customer_ID, r."Discount" AS Discount, r."Order Date" AS Order_Date,
+       r."Order ID" AS Order_ID, r."Price" AS Price, r."Product ID" AS Product_ID, r."Profit" AS Profit,
+       r."Quantity" AS Quantity, r."Row ID" AS Row_ID, r."Ship Date" AS Ship_Date, r."Ship Mode" AS Ship_Mode
+FROM objs"""

@@ -4,7 +4,7 @@ import pytest
 from strata.plans import pipeline, reports, reports_sql, sales, sales_sql
 
 TABLES = ["raw_orders", "raw_customers", "raw_products", "raw_orders_drift",
-          "raw_customer_updates", "raw_product_updates"]
+          "raw_customer_updates", "raw_product_updates", "landing_files"]
 
 PAIRS = {
     "sales_snapshot_line_grain": (sales.sales_snapshot_line_grain_job, reports_sql.SALES_SNAPSHOT_LINE_GRAIN_SQL),
@@ -41,6 +41,7 @@ PAIRS = {
     "rebuild_year_partition": (pipeline.rebuild_year_partition_job, reports_sql.REBUILD_YEAR_PARTITION_SQL),
     "kpi_consistency_check": (reports.kpi_consistency_check_job, reports_sql.KPI_CONSISTENCY_CHECK_SQL),
     "schema_drift_report": (reports.schema_drift_report_job, reports_sql.SCHEMA_DRIFT_REPORT_SQL),
+    "bronze_load_orders": (pipeline.bronze_load_orders_job, reports_sql.BRONZE_LOAD_ORDERS_SQL),
 }
 
 
