@@ -35,15 +35,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the configured shared folder."""
-    root = storage_root(spark)
-    jsc = spark.sparkContext._jsc.sc()
-    if not jsc.getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared storage root."""
     return f"{storage_root(spark)}/strata/{job}-{uuid.uuid4().hex[:12]}"

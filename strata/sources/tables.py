@@ -3,10 +3,11 @@ overwrites, staged replacement and keyed upserts on plain Parquet.
 
 Stock Spark has no ``MERGE`` for Parquet, and overwriting a path that the same
 plan reads destroys the input. Every replacement therefore writes a complete
-new copy to a sibling folder first and only then swaps it in, keeping the old
-copy until the swap succeeds. The swap uses the Hadoop ``FileSystem`` of the
-location, so it works on HDFS and on object stores alike (there a rename is a
-copy; one writer per table is assumed).
+new table version into its own folder and only then publishes it by adding a
+small pointer file (see "Versioned table folders" below), so the previous
+version stays live until the new one is complete. Pointer files go through the
+Hadoop ``FileSystem`` of the location, so this works on HDFS and object stores
+alike; one writer per table is assumed.
 """
 
 from __future__ import annotations
