@@ -56,3 +56,15 @@ def test_align_is_idempotent(spark, present, expected):
     twice = align_columns(once, expected)
     assert once.columns == twice.columns and once.collect() == twice.collect()
     assert once.columns[: len(expected)] == list(expected)
+
+
+junk = st.text(alphabet="0123456789/.-: ,TAPMaymJanDec", max_size=24)
+
+
+@SETTINGS
+@given(st.lists(junk, min_size=1, max_size=40))
+def test_parse_never_raises_on_arbitrary_text(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(parse_mixed_date("t").alias("d")).collect()]
+    assert len(got) == len(texts)
+    assert all(d is None or 1 <= d.year <= 9999 for d in got)
