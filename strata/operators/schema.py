@@ -36,7 +36,7 @@ def align_columns(
     that is a ``StructType``, else ``missing_type`` (string by default).
     Columns that are not expected follow in input order, and ``extra`` decides
     their fate: ``"null"`` keeps the name and type but sets every value to NULL
-    (the shipped bronze behaviour), ``"keep"`` keeps their values, ``"drop"``
+    (the default bronze behaviour), ``"keep"`` keeps their values, ``"drop"``
     removes them. Aligning an aligned frame again changes nothing.
     """
     if extra not in EXTRA_MODES:
