@@ -98,3 +98,24 @@ def test_bronze_ingest_rejects_unknown_names_before_writing(spark, sf001):
     out = {r.source: r.rows_written for r in pipeline.bronze_ingest(spark, ["Products"], sources, listing).collect()}
     again = {r.source: r.rows_written for r in pipeline.bronze_ingest(spark, ["Products"], sources, listing).collect()}
     assert out == again and out["Products"] > 0
+
+
+def test_restarted_refresh_upserts_dimensions_once(spark, sf001):
+    from strata.session import run_folder
+    from strata.sources.tables import read_current, upsert, upsert_table
+
+    layout = pipeline.Layout(run_folder(spark, "t-restart"))
+    schema = "Customer_Name string, Customer_ID string, Country string"
+    before = spark.createDataFrame([("Old Name", "CU-000000002", "Nowhere"), ("Only Here", "CU-999999999", "X")], schema)
+    upsert_table(before, layout.silver("customer"), ["Customer_ID"])
+    for step in pipeline.STEPS[:-1]:
+        try:
+            pipeline.medallion_refresh(spark, sf001, layout, run_id="r1", stop_after=step)
+        except pipeline.StopRequested:
+            pass
+    pipeline.medallion_refresh(spark, sf001, layout, run_id="r1")
+    # the silver step is rerun only if it had not finished; either way one upsert's worth
+    pipeline.medallion_refresh(spark, sf001, layout, run_id="r2")
+    want = upsert(before, sales.cleanse_customers_job(spark, sf001), ["Customer_ID"])
+    got = read_current(spark, layout.silver("customer"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
