@@ -32,7 +32,7 @@ from strata.functions.dates import parse_mixed_date
 from strata.functions.money import round_money, sum_money
 from strata.operators.quality import SHIPPED_RULES, RuleSet, cleanse
 from strata.operators.schema import quoted
-from strata.session import broadcast_if_bounded
+from strata.session import broadcast_all_bounded, broadcast_if_bounded
 from strata.sources.tables import read_parquet_table
 
 ENRICHED_COLUMNS = [
@@ -104,11 +104,18 @@ def enrich_orders(
     Orders whose customer or product is missing from the dimensions are
     dropped (inner joins). Profit is rounded to cents and ``Order_year`` added.
     ``broadcast=None`` broadcasts each dimension only if its size is checked
-    to be bounded; ``True``/``False`` force the choice.
+    to be bounded (both checks run as one job); ``True``/``False`` force the
+    choice.
     """
-    with_customer = join_customers(orders, customers, broadcast)
-    dim = _hint(products.select("Product_ID", "Category", "Sub_Category"), broadcast)
-    joined = with_customer.join(dim, on="Product_ID", how="inner")
+    cdim = customers.select("Customer_ID", "Customer_Name", "Country")
+    pdim = products.select("Product_ID", "Category", "Sub_Category")
+    if broadcast is None:
+        cdim, pdim = broadcast_all_bounded([cdim, pdim])
+        broadcast_c = broadcast_p = False
+    else:
+        broadcast_c = broadcast_p = broadcast
+    with_customer = join_customers(orders, cdim, broadcast_c)
+    joined = with_customer.join(F.broadcast(pdim) if broadcast_p else pdim, on="Product_ID", how="inner")
     return joined.select(
         "Customer_Name", "Customer_ID", "Country", "Order_ID", "Order_Date", "Profit",
         "Product_ID", "Category", "Sub_Category", order_year("Order_Date").alias("Order_year"),

@@ -54,3 +54,19 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFram
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def broadcast_all_bounded(frames: list[DataFrame], max_rows: int | None = None) -> list[DataFrame]:
+    """:func:`broadcast_if_bounded` for several frames with one job for all the size checks.
+
+    Each frame contributes at most ``max_rows + 1`` rows to a single count.
+    """
+    if not frames:
+        return []
+    limit = broadcast_rows(frames[0].sparkSession) if max_rows is None else max_rows
+    probe = None
+    for i, df in enumerate(frames):
+        part = df.limit(limit + 1).select(F.lit(i).alias("frame"))
+        probe = part if probe is None else probe.unionByName(part)
+    counts = {r.frame: r["count"] for r in probe.groupBy("frame").count().collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= limit else df for i, df in enumerate(frames)]
