@@ -79,3 +79,11 @@ def test_unreadable_dates_are_observed_without_extra_pass(spark, sf001):
     bad = sum(1 for r in rows if r.Order_Date_text not in (None, "") and r.Order_Date is None)
     assert obs.get["unreadable_dates"] == bad > 0
     assert obs.get["lines"] == len(rows)
+
+
+def test_upsert_change_counts_add_up_to_the_result(spark, sf001):
+    from strata.plans import pipeline
+    summary = {r.change: r.keys for r in pipeline.upsert_change_summary_job(spark, sf001).collect()}
+    result = pipeline.upsert_customers_job(spark, sf001)
+    assert sum(summary.values()) == result.count()
+    assert set(summary) <= {"inserted", "updated", "unchanged", "kept"}
