@@ -83,15 +83,18 @@ def stars(nodes: DataFrame) -> DataFrame:
 
 def tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) with different labels that meet in a tile and may reach the threshold by their bitmaps."""
-    rows = nodes.select("node", "n", "label", "bits", F.explode("tiles").alias("tile"))
+    rows = nodes.select("node", "n", "label", F.explode("tiles").alias("tile"))
     mixed = rows.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1 / (threshold - 0.01)))).cast("int")
     rows = (rows.join(mixed.select("tile"), "tile").withColumn("own", band)
             .withColumn("band", F.explode(F.array(F.col("own"), F.col("own") + 1))))
-    sizes = rows.groupBy("tile", "band").agg(F.count("*").alias("members")).filter("members > 1")
+    sizes = (rows.groupBy("tile", "band").agg(F.count("*").alias("members"), F.min("label").alias("low"),
+                                              F.max("label").alias("high")).filter("low != high"))
     pieces = F.ceil(F.col("members") / PIECE).cast("int")
-    rows = (rows.join(sizes, ["tile", "band"]).withColumn("piece", F.pmod(F.xxhash64("node"), pieces).cast("int"))
+    rows = (rows.join(sizes.select("tile", "band", "members"), ["tile", "band"])
+            .withColumn("piece", F.pmod(F.xxhash64("node"), pieces).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            .join(nodes.select("node", "bits"), "node")  # bitmaps join late: most documents meet nobody
             .select("tile", "band", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"),
                     F.struct("node", "n", "label", (F.col("own") == F.col("band")).alias("home"), "piece", "bits").alias("m")))
     tiles = rows.groupBy("tile", "band", "i", "j").agg(F.collect_list("m").alias("m")).filter(F.size("m") > 1)
