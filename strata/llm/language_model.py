@@ -1,6 +1,6 @@
 """Perplexity of documents under an interpolated modified Kneser-Ney bigram model.
 
-Documents are dealt into chunks. A chunk counts its distinct n-grams and sends them,
+Documents are stored in chunks. A chunk counts its distinct n-grams and sends them,
 as sorted hash arrays, to the shards of the model. A shard adds up the counts of all
 chunks, keeps them as sorted arrays that its worker maps into memory, and answers every
 chunk with the counts of just the n-grams it asked for, in the order it sent
@@ -16,19 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.languages import held_out
 from strata.llm.tables import stored
-from strata.llm.words import BETWEEN_SPACES, find_words, hash_words
+from strata.llm.words import BETWEEN_SPACES, find_words, hash_words, slices
 
 #: Text in a chunk; the model has about one shard for two chunks.
 CHUNK_BYTES = 8 << 20
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-WORD, PAIR, FOLLOWS, CONTEXT, TOTALS = range(5)
-MESSAGE = "kind int, shard int, chunk int, keys binary, numbers binary"
-MESSAGES = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()),
+WORD, PAIR, FOLLOWS, CONTEXT, TOTALS, TEXTS = range(6)
+MESSAGE = "kind int, shard int, chunk long, keys binary, numbers binary"
+MESSAGES = pa.schema([("kind", pa.int32()), ("shard", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()),
                       ("numbers", pa.binary())])
 
 
@@ -112,6 +113,14 @@ def table(rows: list[tuple]) -> pa.Table:
                     schema=MESSAGES)
 
 
+def stored_texts(batch: pa.RecordBatch) -> bytes:
+    """The documents of a chunk, compressed."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def counts_of_counts(numbers: np.ndarray) -> np.ndarray:
     """How many numbers are 1, 2, 3, 4 and more; then how many there are and their sum."""
     return np.array([*((numbers == n).sum() for n in range(1, 5)), len(numbers), numbers.sum()], dtype=np.int64)
@@ -134,21 +143,23 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
     A-Z in lower case, and an end; NULL and empty texts have only the end. Perplexity is
     10 ** (-score / n_tokens). Without training texts all tokens are equally unlikely.
     """
-    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                             F.coalesce(train, F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = size // CHUNK_BYTES + 1
-    bits = max(0, (chunks // 2).bit_length())
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks)).cast("int"))
-
-    def count(chunk: pa.Table) -> pa.Table:
-        tokens, number = Tokens(chunk["text"]), chunk["chunk"][0].as_py()
-        learn = chunk["train"].to_numpy()[tokens.text]
-        out = []
-        for kind, keys, own in ((WORD, tokens.words, tokens.word), (PAIR, tokens.pairs, tokens.pair)):
-            counts = np.bincount(own[learn], minlength=len(keys)).astype(np.uint32)
-            out += [(kind, s, number, packed_keys(keys[part]), packed(counts[part])) for s, part in by_shard(keys, bits)]
-        return table(out)
+    bits = max(0, (size // CHUNK_BYTES // 2).bit_length())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for whole in batches:
+            for batch in slices(whole, "text", CHUNK_BYTES):
+                tokens = Tokens(batch["text"])
+                learn = batch["train"].to_numpy(zero_copy_only=False)[tokens.text]
+                out = [(TEXTS, 0, number, b"", stored_texts(batch))]
+                for kind, keys, own in ((WORD, tokens.words, tokens.word), (PAIR, tokens.pairs, tokens.pair)):
+                    counts = np.bincount(own[learn], minlength=len(keys)).astype(np.uint32)
+                    out += [(kind, s, number, packed_keys(keys[part]), packed(counts[part])) for s, part in by_shard(keys, bits)]
+                yield from table(out).to_batches()
+                number += 1
 
     def serve_pairs(asked: pa.Table) -> pa.Table:
         shard = asked["shard"][0].as_py()
@@ -184,7 +195,7 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
                     look_up(after, ways, own >> np.uint64(32) << np.uint64(32)).astype(np.uint32))))
         return table(out)
 
-    counted = stored(rows.groupBy("chunk").applyInArrow(count, MESSAGE), "counts")
+    counted = stored(rows.mapInArrow(count, MESSAGE), "counts")
     pairs = stored(counted.filter(F.col("kind") == PAIR).groupBy("shard").applyInArrow(serve_pairs, MESSAGE), "pairs")
     words = stored(counted.filter(F.col("kind") == WORD).union(pairs.filter(F.col("kind") == FOLLOWS))
                    .groupBy("shard").applyInArrow(serve_words, MESSAGE), "words")
@@ -198,7 +209,8 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
     ways_of = np.array([totals[2, 0], totals[2, 1], totals[2, 4] - totals[2, 0] - totals[2, 1]])
     spare = float(lower_off[1:] @ ways_of) / types if types else 1.0
 
-    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        chunk = pa.ipc.open_stream(texts["numbers"][0].as_buffer()).read_all()
         tokens = Tokens(chunk["text"])
         parts = sorted(zip(known["kind"].to_pylist(), known["shard"].to_pylist(), known["numbers"], strict=True),
                        key=lambda p: p[:2])
@@ -217,7 +229,7 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
                          "score": np.add.reduceat(likely, start)})
 
     kind = rows.schema["key"].dataType.simpleString()
-    return (rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return (counted.filter(F.col("kind") == TEXTS).groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, f"key {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
         .withColumnRenamed("key", key))
 

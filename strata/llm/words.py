@@ -52,12 +52,12 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return raw, at - at[0]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of at most SLICE_BYTES of text, or one row if that is longer."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of at most `most` bytes of text, or one row if that is longer."""
     _, at = text_bytes(batch.column(batch.schema.get_field_index(column)))
     first = 0
     while first < batch.num_rows:
-        last = int(np.searchsorted(at, at[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(at, at[first] + most, side="right")) - 1
         last = min(max(last, first + 1), batch.num_rows)
         yield batch.slice(first, last - first)
         first = last
