@@ -27,8 +27,10 @@ ORDER_HEADERS = [
 ]
 HEADERS = {"customer": CUSTOMER_HEADERS, "products": PRODUCT_HEADERS, "orders": ORDER_HEADERS}
 
-# Order fields kept as the text the source wrote (discounts come as 0.2 or "20%").
-ORDER_TEXT_COLUMNS = ["Discount"]
+# Column types that must not depend on which files arrive. Discounts come as numbers and as text.
+PRODUCT_TYPES = {h: "string" for h in PRODUCT_HEADERS + PRODUCT_OPTIONAL_HEADERS} | {"Price per product": "double"}
+ORDER_TYPES = {h: "string" for h in ORDER_HEADERS} | {
+    "Price": "double", "Profit": "double", "Quantity": "bigint", "Row ID": "bigint"}
 
 # Columns the silver layer keeps from each bronze table.
 SILVER_CUSTOMER_COLUMNS = ["Customer_Name", "Customer_ID", "Country"]
@@ -76,7 +78,7 @@ class SourceSpec:
     options: Mapping[str, str] = field(default_factory=dict)
     headers: Sequence[str] = ()
     optional_headers: Sequence[str] = ()
-    text_columns: Sequence[str] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
 
     @staticmethod
     def from_dict(d: Mapping) -> "SourceSpec":
@@ -89,7 +91,7 @@ class SourceSpec:
             options=opts,
             headers=tuple(d.get("headers") or ()),
             optional_headers=tuple(d.get("optional_headers") or ()),
-            text_columns=tuple(d.get("text_columns") or ()),
+            types=dict(d.get("types") or {}),
         )
 
 
@@ -107,6 +109,7 @@ def shipped_sources(landing_dir: str, bronze_dir: str, database: str = "bronze")
             {"header": "true", "inferSchema": "true", "quote": '"', "escape": '"'},
             PRODUCT_HEADERS,
             PRODUCT_OPTIONAL_HEADERS,
+            PRODUCT_TYPES,
         ),
         "Orders": SourceSpec(
             "Orders", "json", f"{landing_dir}/order",
@@ -114,7 +117,7 @@ def shipped_sources(landing_dir: str, bronze_dir: str, database: str = "bronze")
             {"multiLine": "true"},
             ORDER_HEADERS,
             (),
-            ORDER_TEXT_COLUMNS,
+            ORDER_TYPES,
         ),
         "Customer": SourceSpec(
             "Customer", "xlsx", f"{landing_dir}/customer",

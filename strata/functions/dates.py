@@ -7,7 +7,7 @@ Accepted layouts, after trimming outer white space:
   6 May) unless the first number exceeds 12, when it is the day (``17/5/2023``);
 * ``yyyymmdd``;
 * month names: ``May 17, 2023``, ``May 17 2023``, ``17-May-2023``, ``17 May 2023``;
-* any of the numeric layouts followed by a time of day, which is ignored.
+* any of these layouts followed by a time of day, which is ignored.
 
 Anything else, and impossible dates such as ``31/2/2023``, gives NULL. The
 whole parse is a handful of built-in expressions, so it stays inside whole-stage
@@ -25,9 +25,9 @@ _TIME = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?: ?[AaPp][Mm])?(?:Z|[+-
 _SEP = r"[/.\-]"
 _YMD = rf"^(\d{{4}}){_SEP}(\d{{1,2}}){_SEP}(\d{{1,2}}){_TIME}$"
 _XYY = rf"^(\d{{1,2}}){_SEP}(\d{{1,2}}){_SEP}(\d{{4}}){_TIME}$"
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
-_MONTH_FIRST = r"^([A-Za-z]{3,9})\.? (\d{1,2}),? (\d{4})$"
-_DAY_FIRST = r"^(\d{1,2})[ \-]([A-Za-z]{3,9})\.?[ \-](\d{4})$"
+_COMPACT = rf"^(\d{{4}})(\d{{2}})(\d{{2}}){_TIME}$"
+_MONTH_FIRST = rf"^([A-Za-z]{{3,9}})\.? (\d{{1,2}}),? (\d{{4}}){_TIME}$"
+_DAY_FIRST = rf"^(\d{{1,2}})[ \-]([A-Za-z]{{3,9}})\.?[ \-](\d{{4}}){_TIME}$"
 
 
 def _num(text: Column, pattern: str, group: int) -> Column:
@@ -56,11 +56,11 @@ def parse_mixed_date(col: Column | str, day_first: bool = False) -> Column:
     numeric = F.regexp_replace(F.regexp_replace(t, rf"^(\d{{1,4}}{_SEP}\d{{1,2}}{_SEP}\d{{1,4}}){_TIME}$", "$1"),
                                r"[.\-]", "/")
     first, second = ("d/M/yyyy", "M/d/yyyy") if day_first else ("M/d/yyyy", "d/M/yyyy")
-    named = F.regexp_replace(F.regexp_replace(t, r"[,.]", ""), r"[ \-]+", " ")
+    named = F.regexp_replace(F.regexp_replace(F.regexp_replace(t, rf"(?<=\d{{4}}){_TIME}$", ""), r"[,.]", ""), r"[ \-]+", " ")
     parsed = (
         F.when(t.rlike(_YMD), F.try_to_date(numeric, "yyyy/M/d"))
         .when(t.rlike(_XYY), F.coalesce(F.try_to_date(numeric, first), F.try_to_date(numeric, second)))
-        .when(t.rlike(_COMPACT), F.try_to_date(t, "yyyyMMdd"))
+        .when(t.rlike(_COMPACT), F.try_to_date(F.substring(t, 1, 8), "yyyyMMdd"))
         .when(t.rlike(_MONTH_FIRST), F.coalesce(F.try_to_date(named, "MMM d yyyy"), F.try_to_date(named, "MMMM d yyyy")))
         .when(t.rlike(_DAY_FIRST), F.coalesce(F.try_to_date(named, "d MMM yyyy"), F.try_to_date(named, "d MMMM yyyy")))
     )
@@ -83,12 +83,12 @@ def date_layout(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (
         F.when(c.isNull() | (c == ""), "null")
-        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$"), "iso_time")
+        .when(c.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"), "iso_time")
         .when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), "iso")
         .when(c.rlike(r"^\d{4}/\d{1,2}/\d{1,2}$"), "ymd_slash")
         .when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), "numeric_slash")
         .when(c.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"), "numeric_dot")
-        .when(c.rlike(r"^\d{8}$"), "compact")
+        .when(c.rlike(_COMPACT), "compact")
         .when(c.rlike(_MONTH_FIRST) | c.rlike(_DAY_FIRST), "month_name")
         .otherwise("other")
     )

@@ -29,15 +29,10 @@ from strata.operators.schema import quoted
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (file-system metadata only, no data pass)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+    """Total size of the files ``df`` reads (the plan's own statistics, no data pass)."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaf for i in range(leaves.size()) if (leaf := leaves.apply(i)).getClass().getSimpleName() == "LogicalRelation"]
+    return sum(int(str(r.stats().sizeInBytes())) for r in relations)
 
 
 def files_for(df: DataFrame, bytes_per_file: int = 256 << 20) -> int:
@@ -49,8 +44,8 @@ def range_boundaries(df: DataFrame, col: str, buckets: int = 64, sample_rows: in
                      row_bytes: int = 32) -> list:
     """Up to ``buckets - 1`` ascending cut points of ``col`` from a bounded sample.
 
-    Numbers use ``approxQuantile``. Text uses a random sample of at most
-    ``sample_rows`` values; its fraction comes from the input size (about
+    Numbers use ``approxQuantile``. Text uses a random sample of about
+    ``sample_rows`` values from the whole table; its fraction comes from the input size (about
     ``row_bytes`` bytes per row), so no count pass is needed. Fewer distinct
     values give fewer cuts.
     """
@@ -60,9 +55,9 @@ def range_boundaries(df: DataFrame, col: str, buckets: int = 64, sample_rows: in
         vals = df.select(quoted(col).cast("double").alias("v")).filter("v IS NOT NULL")
         return sorted(set(vals.approxQuantile("v", qs, 0.001)))
     est_rows = max(1, input_bytes(df) // row_bytes)
-    frac = min(1.0, 4.0 * sample_rows / est_rows)
+    frac = min(1.0, sample_rows / est_rows)
     sample = (df.select(quoted(col).cast("string").alias("v")).filter("v IS NOT NULL")
-                .sample(False, frac, seed=17).limit(sample_rows).collect())
+                .sample(False, frac, seed=17).collect())
     values = sorted(r.v for r in sample)
     if not values:
         return []

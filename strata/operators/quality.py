@@ -167,7 +167,7 @@ def rule_failures(df: DataFrame, table_name: str, rules: RuleSet) -> DataFrame:
     aggs = []
     labels = []
     for i, (c, rule) in enumerate(rules.rules()):
-        aggs.append(F.sum(F.when(rule.fails(quoted(c)), 1).otherwise(0)).cast("long").alias(f"f{i}"))
+        aggs.append(F.count_if(F.coalesce(rule.fails(quoted(c)), F.lit(False))).alias(f"f{i}"))
         labels.append((c, rule.name))
     passing = df.filter(passes_all(rules)) if rules.filters else df
     counts = df.agg(*aggs) if aggs else None

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     """Estimated number of distinct non-NULL values (HLL sketch, mergeable)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    empty = F.coalesce(F.max((c.cast("string") == "").cast("int")), F.lit(0))  # sketches skip empty text
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)) + empty
 
 
 def approx_quantiles(col: Column | str, qs: Sequence[float], accuracy: int = 20_000) -> Column:

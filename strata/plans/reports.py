@@ -6,6 +6,8 @@ summary numbers reach the Spark driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -161,16 +163,12 @@ def cleanse_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     out = cleanse_tables(tables, SHIPPED_RULES)
     out["orders"] = out["orders"].withColumn("Order_Date", parse_mixed_date("Order_Date"))
-    parts = []
-    for name in tables:
-        rin = tables[name].agg(F.count(F.lit(1)).alias("rows_in"))
-        rout = out[name].agg(F.count(F.lit(1)).alias("rows_out"))
-        parts.append(rin.select(F.lit(name).alias("table_name"), "rows_in")
-                     .join(rout.select(F.lit(name).alias("table_name"), "rows_out"), "table_name"))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    marked = [frame.select(F.lit(name).alias("table_name"), F.lit(kept).alias("kept"))
+              for kept, frames in ((False, tables), (True, out)) for name, frame in frames.items()]
+    rows = reduce(DataFrame.unionByName, marked).groupBy("table_name").agg(
+        F.count_if(~F.col("kept")).alias("rows_in"), F.count_if("kept").alias("rows_out"))
+    names = spark.createDataFrame([(name,) for name in tables], "table_name string")
+    return names.join(F.broadcast(rows), "table_name", "left").fillna(0)
 
 
 def rule_failure_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,8 +337,8 @@ def layer_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and profit totals per stage: raw, cleansed, enriched, snapshot, yearly KPI."""
     raw = _raw(spark, data_dir, "raw_orders")
     orders, customers, products = sales.cleansed_inputs(spark, data_dir)
-    enriched = sales.enrich_orders(orders, customers, products)
-    snapshot = sales.sales_snapshot(enriched)
+    enriched = sales.enrich_orders(orders, customers, products).persist()
+    snapshot = sales.sales_snapshot(enriched).persist()
     kpi = sales.profit_by_year(snapshot)
 
     def stage(name: str, df: DataFrame, col: str) -> DataFrame:
@@ -358,7 +356,7 @@ def layer_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand total of each KPI against the snapshot total; consistent within rounding."""
-    snapshot = sales.snapshot_job(spark, data_dir)
+    snapshot = sales.snapshot_job(spark, data_dir).persist()
     report = sales.kpi_report(snapshot)
     totals = report.groupBy("kpi").agg(F.count(F.lit(1)).alias("groups"), sum_money("TOTAL_PROFIT").alias("total"))
     snap_total = snapshot.agg(sum_money("Total_Profit").alias("t")).first()["t"]

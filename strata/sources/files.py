@@ -19,6 +19,12 @@ from strata.config import SourceSpec
 from strata.sources.landing import read_landed_csv, read_landed_excel, read_landed_json
 
 SUFFIX = {"csv": ".csv", "json": ".json", "xlsx": ".xlsx"}
+#: Reader options that are obeyed; any other fails. Files are always read whole, so multiLine changes nothing.
+OPTIONS = {
+    "csv": {"sep", "delimiter", "header", "quote", "escape", "encoding", "charset", "inferSchema", "multiLine"},
+    "json": {"multiLine"},
+    "xlsx": {"header", "dataAddress", "inferSchema"},
+}
 
 
 def source_files(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
@@ -42,13 +48,16 @@ def read_source(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None
     """
     if spec.format not in SUFFIX:
         return spark.read.format(spec.format).options(**dict(spec.options)).load(spec.path)
+    if unknown := sorted(set(spec.options) - OPTIONS[spec.format]):
+        raise ValueError(f"options not supported for {spec.format} files: {unknown}")
     files = source_files(spark, spec, listing)
     if spec.format == "xlsx":
         sheet = spec.options.get("dataAddress", "Worksheet").split("!")[0].strip("'")
-        return read_landed_excel(files, sheet=sheet)
+        return read_landed_excel(files, sheet=sheet, options=spec.options)
     if spec.format == "csv":
-        return read_landed_csv(files)
-    return read_landed_json(files, text_columns=spec.text_columns)
+        infer = spec.options.get("inferSchema", "false").lower() == "true"
+        return read_landed_csv(files, infer, spec.types, spec.options)
+    return read_landed_json(files, spec.types)
 
 
 def validate_names(names: Iterable[str], sources: Mapping[str, SourceSpec]) -> list[str]:

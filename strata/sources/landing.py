@@ -7,10 +7,9 @@ landed files. Each file is parsed inside an executor task; no file content
 passes through the Spark driver. Only column names and inferred types (bounded by
 the number of distinct columns) are collected.
 
-* **JSON** documents (one array of objects per file) are parsed on the JVM
-  with ``try_parse_json`` into ``VARIANT`` values; types are inferred across all
-  objects of all files with ``schema_of_variant_agg``. A file that is not valid
-  JSON gives no rows and is reported.
+* **JSON** documents (one array of objects per file) are parsed on the JVM with
+  ``from_json`` into maps of text, which are then cast to declared or inferred
+  types. A file that is not valid JSON gives no rows and is reported.
 * **CSV** files (header row, ``"`` quoting with doubled quotes, fields that may
   hold commas and newlines) and **XLSX** workbooks (zipped XML) are decoded per
   file in ``mapInArrow`` with the standard library, into records of
@@ -22,12 +21,11 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 RECORD_SCHEMA = "path string, length long, record long, names array<string>, values array<string>, error string"
 _ARROW_SCHEMA = pa.schema([
@@ -46,25 +44,28 @@ def landed(files: DataFrame, suffix: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _csv_records(path: str, content: bytes) -> tuple[list[str] | None, list[list[str | None]], str | None]:
+def _csv_records(path: str, content: bytes, options: Mapping[str, str]) -> tuple[list[str] | None, list[list[str | None]], str | None]:
     import csv
     import io
 
+    quote = options.get("quote", '"')
+    escape = options.get("escape", quote)
+    csv.field_size_limit((1 << 31) - 1)  # a field may be as long as its file
     try:
-        text = content.decode("utf-8")
-    except UnicodeDecodeError as e:
-        return None, [], f"not valid UTF-8: {e}"
-    if text.count('"') % 2:
-        return None, [], "unbalanced quotes"
-    if text.startswith("﻿"):
-        text = text[1:]
-    rows = list(csv.reader(io.StringIO(text, newline=""), quotechar='"', doublequote=True, strict=True))
-    rows = [r for r in rows if r and any(x != "" for x in r)]
+        text = content.decode(options.get("encoding", options.get("charset", "utf-8"))).removeprefix("\ufeff")
+        rows = [r for r in csv.reader(
+            io.StringIO(text, newline=""), delimiter=options.get("sep", options.get("delimiter", ",")), quotechar=quote,
+            doublequote=escape == quote, escapechar=None if escape == quote else escape, strict=True) if r]
+    except (UnicodeDecodeError, csv.Error) as e:
+        return None, [], str(e)
     if not rows:
         return [], [], None
-    header = rows[0]
+    if options.get("header", "true").lower() == "true":
+        header, rows = rows[0], rows[1:]
+    else:
+        header = [f"_c{i}" for i in range(max(map(len, rows)))]
     out = []
-    for r in rows[1:]:
+    for r in rows:
         vals = [(x if x != "" else None) for x in r[: len(header)]]
         vals += [None] * (len(header) - len(vals))
         out.append(vals)
@@ -157,7 +158,7 @@ def _xlsx_records(path: str, content: bytes, sheet: str, header: bool = True):
     return names, out, None
 
 
-def _decode(kind: str, sheet: str | None):
+def _decode(kind: str, sheet: str | None, options: Mapping[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buf: dict[str, list] = {k: [] for k in _ARROW_SCHEMA.names}
 
@@ -171,9 +172,9 @@ def _decode(kind: str, sheet: str | None):
             d = batch.to_pydict()
             for path, length, content in zip(d["path"], d["length"], d["content"]):
                 if kind == "csv":
-                    names, recs, err = _csv_records(path, content)
+                    names, recs, err = _csv_records(path, content, options)
                 else:
-                    names, recs, err = _xlsx_records(path, content, sheet)
+                    names, recs, err = _xlsx_records(path, content, sheet, options.get("header", "true").lower() == "true")
                 buf["path"].append(path); buf["length"].append(length); buf["record"].append(-1)
                 buf["names"].append(names); buf["values"].append(None); buf["error"].append(err)
                 for i, vals in enumerate(recs):
@@ -187,7 +188,8 @@ def _decode(kind: str, sheet: str | None):
     return run
 
 
-def decode_files(files: DataFrame, kind: str, sheet: str | None = None) -> DataFrame:
+def decode_files(files: DataFrame, kind: str, sheet: str | None = None,
+                 options: Mapping[str, str] | None = None) -> DataFrame:
     """Decode CSV or XLSX files into one row per record plus one status row per file.
 
     Status rows have ``record = -1``, the file's header in ``names`` and an
@@ -198,7 +200,7 @@ def decode_files(files: DataFrame, kind: str, sheet: str | None = None) -> DataF
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ranked = files.select("path", F.col("length").cast("long").alias("length"), "content")
-    return ranked.mapInArrow(_decode(kind, sheet), RECORD_SCHEMA)
+    return ranked.mapInArrow(_decode(kind, sheet, dict(options or {})), RECORD_SCHEMA)
 
 
 _TEXT_TYPES = ("int", "bigint", "double", "boolean")
@@ -231,12 +233,13 @@ def _columns_and_types(records: DataFrame, infer_types: bool) -> list[tuple[str,
     return out
 
 
-def records_frame(records: DataFrame, infer_types: bool = True) -> DataFrame:
+def records_frame(records: DataFrame, infer_types: bool = True, types: Mapping[str, str] | None = None) -> DataFrame:
     """Turn decoded records into a table: one column per header name seen.
 
     A file lacking a column gives NULL for its records. Column order is
     first-seen order. With ``infer_types`` text is cast to the narrowest type
-    that holds every value of the column, else all columns stay text. The
+    that holds every value of the column, else all columns stay text; ``types``
+    declares columns whose type must not depend on the data. The
     files are decoded twice: once for names and types, once for the rows.
     """
     columns = _columns_and_types(records.filter(F.col("error").isNull()), infer_types)
@@ -244,6 +247,7 @@ def records_frame(records: DataFrame, infer_types: bool = True) -> DataFrame:
     body = records.filter(F.col("record") >= 0)
     cols = []
     for n, t in columns:
+        t = (types or {}).get(n, t)
         v = m.getItem(n)
         cols.append((v if t == "string" else v.try_cast(t)).alias(n))
     return body.select(*cols)
@@ -254,105 +258,71 @@ def records_frame(records: DataFrame, infer_types: bool = True) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def read_landed_csv(files: DataFrame, infer_types: bool = True) -> DataFrame:
-    """All records of the CSV files in ``files`` (header row, doubled-quote escaping)."""
-    return records_frame(decode_files(landed(files, ".csv"), "csv"), infer_types)
+def read_landed_csv(files: DataFrame, infer_types: bool = True, types: Mapping[str, str] | None = None,
+                    options: Mapping[str, str] | None = None) -> DataFrame:
+    """All records of the CSV files in ``files``.
+
+    ``options`` are ``sep``, ``header``, ``quote``, ``escape`` and ``encoding`` as for Spark's CSV
+    reader; by default files have a header row and double embedded quotes. Records
+    with only empty fields are kept; a malformed file gives no rows (see :func:`corrupt_files`).
+    """
+    return records_frame(decode_files(landed(files, ".csv"), "csv", options=options), infer_types, types)
 
 
-def read_landed_excel(files: DataFrame, sheet: str = "Worksheet", infer_types: bool = False) -> DataFrame:
+def read_landed_excel(files: DataFrame, sheet: str = "Worksheet", infer_types: bool = False,
+                      options: Mapping[str, str] | None = None) -> DataFrame:
     """All data rows of sheet ``sheet`` of the XLSX workbooks in ``files``, as text.
 
     Numeric cells give their number without a trailing ``.0``; missing cells
     give NULL. Workbooks without the sheet give no rows (see :func:`corrupt_files`).
     """
-    return records_frame(decode_files(landed(files, ".xlsx"), "xlsx", sheet), infer_types)
+    return records_frame(decode_files(landed(files, ".xlsx"), "xlsx", sheet, options), infer_types)
 
 
-_VARIANT_TYPES = [
-    (re.compile(r"^(BIGINT|INT|SMALLINT|TINYINT)$"), "bigint"),
-    (re.compile(r"^(DOUBLE|FLOAT|DECIMAL.*)$"), "double"),
-    (re.compile(r"^BOOLEAN$"), "boolean"),
-]
-
+def json_objects(files: DataFrame) -> DataFrame:
+    """The objects of each JSON file as (path, length, objects array<map<string, string>>), NULL for invalid files.
 
-_SPARK_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
+    A file holding a single object counts as an array of one. Values keep their text as written.
+    """
+    text = F.col("content").cast("string")
+    many, one = F.from_json(text, "array<map<string,string>>"), F.from_json(text, "map<string,string>")
+    return files.select("path", "length", F.coalesce(many, F.when(one.isNotNull(), F.array(one))).alias("objects"))
 
 
-def _spark_type(variant_type: str | None) -> str:
-    for pat, t in _VARIANT_TYPES:
-        if variant_type and pat.match(variant_type):
-            return t
-    return "string"
+def json_columns(objects: DataFrame, types: Mapping[str, str]) -> list[tuple[str, str]]:
+    """Field names over all objects, sorted, with declared types or else the narrowest that holds every value."""
+    values = objects.select(F.explode("objects").alias("o")).select(F.explode("o").alias("name", "v"))
+    candidates = ("bigint", "double", "boolean")
+    rows = values.groupBy("name").agg(F.count("v").alias("n"), *(F.count(F.col("v").try_cast(t)).alias(t) for t in candidates))
+    return [(r["name"], types.get(r["name"]) or next((t for t in candidates if r["n"] and r[t] == r["n"]), "string"))
+            for r in sorted(rows.collect(), key=lambda r: r["name"])]
 
 
-def json_objects(files: DataFrame) -> DataFrame:
-    """One row per top-level object of each JSON file: (path, pos, obj map<string, variant>).
+def read_landed_json(files: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+    """All objects of the multi-line JSON files in ``files``, one row each, whatever the files' size.
 
-    A file holding a single object counts as an array of one. Files that are
-    not valid JSON give no rows.
+    ``types`` declares columns whose type must not depend on which files arrived; others
+    take the narrowest type that holds all their values. Text columns keep numbers as
+    written (``0.0``, ``20%``). Files that are not valid JSON give no rows; a field absent
+    from an object is NULL.
     """
-    doc = F.expr("try_parse_json(cast(content AS STRING))")
-    parsed = files.select("path", doc.alias("doc"))
-    arr = F.coalesce(F.expr("try_cast(doc AS array<variant>)"), F.array(F.col("doc")))
-    objs = parsed.filter(F.col("doc").isNotNull()).select("path", F.posexplode(arr).alias("pos", "obj"))
-    return objs.select("path", "pos", F.expr("try_cast(obj AS map<string, variant>)").alias("obj")) \
-               .filter(F.col("obj").isNotNull())
-
+    objects = json_objects(landed(files, ".json"))
+    columns = json_columns(objects, types or {})
+    rows = objects.select(F.explode("objects").alias("o"))
+    return rows.select(*(F.col("o")[n].try_cast(t).alias(n) for n, t in columns))
 
-def infer_json_schema(files: DataFrame) -> StructType:
-    """Field names and types over every object of every valid JSON file.
 
-    ``schema_of_variant_agg`` merges the types of each field across all
-    objects in one distributed aggregate; integers give ``bigint``, other
-    numbers ``double``, and a field mixing numbers and text gives ``string``.
-    Fields are sorted by name, as Spark's JSON reader does.
-    """
-    kv = json_objects(files).select(F.explode("obj").alias("k", "v"))
-    rows = kv.groupBy("k").agg(F.expr("schema_of_variant_agg(v)").alias("t")).collect()
-    return StructType([
-        StructField(r.k, _SPARK_TYPES[_spark_type(r.t)]) for r in sorted(rows, key=lambda r: r.k)
-    ])
-
-
-def read_landed_json(files: DataFrame, schema: StructType | None = None,
-                     text_columns: Sequence[str] = ()) -> DataFrame:
-    """All objects of the multi-line JSON files in ``files``, one row each.
-
-    With the schema inferred by :func:`infer_json_schema` (or the one given),
-    each file is parsed by ``from_json``, the parser behind ``spark.read.json``,
-    so text fields keep numbers as written (``0.0``, ``20%``). Files that are
-    not valid JSON give no rows; a field absent from an object is NULL.
-    ``text_columns`` are read as text whatever their values look like, so
-    their type does not depend on which files arrived.
-    """
-    files = landed(files, ".json")
-    if schema is None:
-        schema = infer_json_schema(files)
-    if text_columns:
-        schema = StructType([StructField(f.name, StringType()) if f.name in text_columns else f
-                             for f in schema.fields])
-    docs = files.select(F.from_json(F.col("content").cast("string"), ArrayType(schema)).alias("doc"))
-    rows = docs.select(F.explode("doc").alias("r"))
-    return rows.select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
-
-
-def corrupt_files(files: DataFrame, sheet: str = "Worksheet") -> DataFrame:
+def corrupt_files(files: DataFrame, sheet: str = "Worksheet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Landed files that cannot be parsed in the format their suffix names.
 
-    ``.json`` must be one valid JSON document, ``.csv`` valid UTF-8 with
-    balanced quotes, ``.xlsx`` a workbook package containing ``sheet``.
-    Returns (path, format, length).
+    The readers' own parsers decide: ``.json`` must be one document of objects, ``.csv``
+    well quoted text in its encoding, ``.xlsx`` a workbook package containing ``sheet``.
+    ``options`` are those of the CSV reader. Returns (path, format, length).
     """
-    low = F.lower(F.col("path"))
-    text = F.col("content").cast("string")
-    json_bad = files.filter(low.endswith(".json")).filter(
-        F.expr("try_parse_json(cast(content AS STRING))").isNull()
-    ).select("path", F.lit("json").alias("format"), "length")
-    quotes = F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-    csv_bad = files.filter(low.endswith(".csv")).filter(
-        ~F.expr("is_valid_utf8(cast(content AS STRING))") | (quotes % 2 == 1)
-    ).select("path", F.lit("csv").alias("format"), "length")
-    status = decode_files(landed(files, ".xlsx"), "xlsx", sheet).filter(
-        (F.col("record") == -1) & F.col("error").isNotNull())
-    xlsx_bad = status.select("path", F.lit("xlsx").alias("format"), "length")
-    return json_bad.unionByName(csv_bad).unionByName(xlsx_bad)
+    bad = (json_objects(landed(files, ".json")).filter(F.col("objects").isNull())
+           .select("path", F.lit("json").alias("format"), "length"))
+    for kind in ("csv", "xlsx"):
+        status = decode_files(landed(files, f".{kind}"), kind, sheet, options if kind == "csv" else None)
+        bad = bad.unionByName(status.filter((F.col("record") == -1) & F.col("error").isNotNull())
+                              .select("path", F.lit(kind).alias("format"), "length"))
+    return bad

@@ -67,3 +67,10 @@ def test_date_layout(spark, text, layout, amb):
     r = spark.createDataFrame([(text,)], "t string").select(
         date_layout("t").alias("l"), ambiguous_day_month("t").alias("a")).first()
     assert (r.l, r.a) == (layout, amb)
+
+
+def test_time_after_any_layout_is_ignored(spark):
+    texts = ["20230517 10:11", "May 17, 2023 10:11", "17-May-2023 08:00:00", "2023-05-17T10:11:12Z", "17.5.2023 23:59"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {str(r[0]) for r in df.select(parse_mixed_date("t")).collect()} == {"2023-05-17"}
+    assert df.filter("t LIKE '%Z'").select(date_layout("t")).first()[0] == "iso_time"

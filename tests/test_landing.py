@@ -1,6 +1,13 @@
 import io
 import zipfile
+from dataclasses import replace
 
+import pytest
+from pyspark.sql import functions as F
+
+from strata.config import SourceSpec, WriteSpec
+from strata.plans.pipeline import load_bronze
+from strata.sources.files import read_source
 from strata.sources.landing import corrupt_files, read_landed_csv, read_landed_excel, read_landed_json
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -102,6 +109,44 @@ def test_bronze_products_schema_is_stable(spark):
 
 def test_json_text_columns_keep_text_at_any_scale(spark):
     a = b'[{"Order ID": "O1", "Discount": 0.0}, {"Order ID": "O2", "Discount": 0.25}]'
-    df = read_landed_json(_files(spark, [("raw/order/a.json", a)]), text_columns=["Discount"])
+    df = read_landed_json(_files(spark, [("raw/order/a.json", a)]), {"Discount": "string"})
     assert dict(df.dtypes)["Discount"] == "string"
     assert sorted(r.Discount for r in df.collect()) == ["0.0", "0.25"]
+
+
+def test_csv_options_long_fields_and_empty_records(spark):
+    text = "Product ID;Price per product\n'a;''b''';3\n;\nç;4\n" + "x" * 200_000 + ";5\n"
+    files = _files(spark, [("p/a.csv", text.encode("latin-1"))])
+    df = read_landed_csv(files, types={"Price per product": "double"},
+                         options={"sep": ";", "quote": "'", "escape": "'", "encoding": "ISO-8859-1"})
+    assert dict(df.dtypes)["Price per product"] == "double"
+    assert {tuple(r) for r in df.collect()} == {("a;'b'", 3.0), (None, None), ("ç", 4.0), ("x" * 200_000, 5.0)}
+
+
+def test_malformed_csv_is_reported_and_the_rest_is_read(spark):
+    files = _files(spark, [("p/a.csv", b'A,B\n"x"y,1\n'), ("p/b.csv", b"A,B\nz,2\n")])
+    assert [r.path for r in corrupt_files(files).collect()] == ["p/a.csv"]
+    assert [tuple(r) for r in read_landed_csv(files).collect()] == [("z", 2)]
+
+
+def test_json_file_above_128_mib(spark):
+    # nine long texts make the file large
+    item = lambda i: F.concat(F.lit('{"Row ID": '), i.cast("string"), F.lit(', "Price": 3, "Ship Mode": "'),
+                              F.repeat("letter", F.lit(15 << 20)), F.lit('"}'))
+    whole = F.concat(F.lit("["), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(8)), item), ","), F.lit("]"))
+    files = (spark.createDataFrame([("o/a.json", 9 * 15 << 20, "m")], "path string, length long, letter string")
+             .withColumn("content", whole.cast("binary")).persist())
+    df = read_landed_json(files, {"Price": "double"})
+    assert sorted(tuple(r) for r in df.select("Row ID", "Price", F.length("Ship Mode")).collect()) == [
+        (i, 3.0, 15 << 20) for i in range(9)]
+    assert corrupt_files(files).count() == 0
+
+
+def test_sources_obey_options_and_append(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("A|B\n1|x\n")
+    spec = SourceSpec("s", "csv", str(tmp_path / "in"), WriteSpec("", str(tmp_path / "out"), "append"), {"sep": "|"}, ("A", "B"))
+    load_bronze(spark, spec)
+    assert [tuple(r) for r in load_bronze(spark, spec).collect()] == [("1", "x"), ("1", "x")]
+    with pytest.raises(ValueError, match="not supported"):
+        read_source(spark, replace(spec, options={"comment": "#"}))

@@ -11,38 +11,24 @@ def _one_row(spark, cols):
     return spark.createDataFrame([tuple(f"v{i}" for i in range(len(cols)))], [*cols])
 
 
-def test_exact_columns(spark):
-    df = align_columns(_one_row(spark, SIX), SIX)
+def test_all_headers_in_another_order(spark):
+    df = align_columns(_one_row(spark, SIX[::-1]), SIX)
     assert df.columns == SIX
-    assert df.first()[0] == "v0"
+    assert [*df.first()] == ["v5", "v4", "v3", "v2", "v1", "v0"]
 
 
-def test_extra_column_kept_by_name_values_nulled(spark):
-    df = align_columns(_one_row(spark, SIX + ["ID"]), SIX)
-    assert df.columns == SIX + ["ID"]
-    row = df.first()
-    assert row["ID"] is None and row["Product ID"] == "v0"
+def test_supplier_columns_come_last_and_lose_their_values(spark):
+    delivery = _one_row(spark, ["Supplier Code", *SIX[:3], "Batch", *SIX[3:]])
+    assert align_columns(delivery, SIX).columns == [*SIX, "Supplier Code", "Batch"]
+    assert [*align_columns(delivery, SIX).first()][-2:] == [None, None]
+    assert [*align_columns(delivery, SIX, extra="keep").first()][-2:] == ["v0", "v4"]
 
 
-def test_extra_column_keep_mode(spark):
-    df = align_columns(_one_row(spark, SIX + ["ID"]), SIX, extra="keep")
-    assert df.first()["ID"] == "v6"
-
-
-def test_missing_column_added_as_typed_null(spark):
-    cols = [c for c in SIX if c != "State"]
-    df = align_columns(_one_row(spark, cols), SIX)
-    assert df.columns == SIX
-    assert df.first()["State"] is None
-    assert df.schema["State"].dataType == StringType()
-
-
-def test_misspelt_and_reordered(spark):
-    cols = ["Product ID", "Category", "Sub-Category", "Product Nme", "Price per product", "State"]
-    df = align_columns(_one_row(spark, cols), SIX)
-    assert df.columns == SIX + ["Product Nme"]
-    r = df.first()
-    assert r["Product Name"] is None and r["Product Nme"] is None and r["State"] == "v5"
+def test_delivery_with_one_known_column(spark):
+    df = align_columns(_one_row(spark, ["Category", "category "]), SIX)
+    assert df.columns == [*SIX, "category "]
+    assert df.first().asDict() == dict.fromkeys([*SIX, "category "]) | {"Category": "v0"}
+    assert {f.dataType for f in df.schema if f.name in SIX} == {StringType()}
 
 
 def test_case_matters(spark):
