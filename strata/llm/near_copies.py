@@ -6,8 +6,9 @@ bitmaps bound every overlap from above, and only pairs that may still reach the
 threshold are intersected exactly. Copies with equal sets count once.
 
 Large groups of near copies would make a square of pairs. So every document is first
-compared with the most central document it meets; where that links both, pairs
-inside such a star need no comparison, as they can't change the groups.
+compared with the likeliest partner in each of its tiles only. Pairs inside the groups
+that these links form need no comparison, as they can't change the groups. Then all
+pairs that are left between different groups are compared.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ from strata.llm.words import BETWEEN_SPACES, chain, find_words, hash_words, mix,
 TILES = 20
 #: Members compared in one piece; larger tiles are compared piece by piece.
 PIECE = 1024
-#: Least of the TILES tiles shared with a central document for the first comparison.
-CLOSE = 4
 BIT_WIDTHS = (256, 1 << 16)
 FILTER_BITS = 1 << 24
 
@@ -69,20 +68,12 @@ def features(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(run, FEATURES)
 
 
-def stars(nodes: DataFrame) -> DataFrame:
-    """For every node the central nodes it shares CLOSE tiles or more with, as pairs (a, b)."""
-    rows = nodes.select("node", F.explode("tiles").alias("tile"))
-    shared = rows.groupBy("tile").agg(F.count("*").alias("members")).filter("members > 1")
-    rows = rows.join(shared, "tile")
-    central = rows.groupBy("node").agg(F.sum(F.log2("members")).alias("rank"))
-    rows = rows.join(central, "node")
-    heads = rows.groupBy("tile").agg(F.max(F.struct("rank", "node")).alias("head"))
-    return (rows.join(heads, "tile").select(F.col("head.node").alias("a"), F.col("node").alias("b")).filter("a != b")
-            .groupBy("a", "b").count().filter(F.col("count") >= CLOSE).select("a", "b"))
+def tile_pairs(nodes: DataFrame, threshold: float, likeliest: bool = False) -> DataFrame:
+    """Pairs (a, b) with different labels that meet in a tile and may reach the threshold by their bitmaps.
 
-
-def tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) with different labels that meet in a tile and may reach the threshold by their bitmaps."""
+    With `likeliest` only the best partner of every node in its piece of a tile, so there
+    are no more pairs than members. Pieces differ from tile to tile.
+    """
     rows = nodes.select("node", "n", "label", F.explode("tiles").alias("tile"))
     mixed = rows.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(1 / (threshold - 0.01)))).cast("int")
@@ -92,8 +83,8 @@ def tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
                                               F.max("label").alias("high")).filter("low != high"))
     pieces = F.ceil(F.col("members") / PIECE).cast("int")
     rows = (rows.join(sizes.select("tile", "band", "members"), ["tile", "band"])
-            .withColumn("piece", F.pmod(F.xxhash64("node"), pieces).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            .withColumn("piece", F.pmod(F.xxhash64("node", "tile"), pieces).cast("int"))
+            .withColumn("other", F.col("piece") if likeliest else F.explode(F.sequence(F.lit(0), pieces - 1)))
             .join(nodes.select("node", "bits"), "node")  # bitmaps join late: most documents meet nobody
             .select("tile", "band", F.least("piece", "other").alias("i"), F.greatest("piece", "other").alias("j"),
                     F.struct("node", "n", "label", (F.col("own") == F.col("band")).alias("home"), "piece", "bits").alias("m")))
@@ -102,19 +93,20 @@ def tile_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, j, members in zip(*(batch.column(c) for c in range(3)), strict=True):
-                a, b = possible(members.values, threshold, i.as_py() != j.as_py())
+                a, b = possible(members.values, threshold, i.as_py() != j.as_py(), likeliest)
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
     return tiles.select("i", "j", "m").mapInArrow(run, "a long, b long").distinct()
 
 
-def possible(members: pa.StructArray, threshold: float, across: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a tile whose overlap, bounded by bitmaps, may reach the threshold."""
+def possible(members: pa.StructArray, threshold: float, across: bool, likeliest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a tile whose overlap, bounded by bitmaps, may reach the threshold; or just the best for every member."""
     node, n, label, home, piece = (np.asarray(members.field(k).to_numpy(zero_copy_only=False)) for k in range(5))
     raw = members.field(5).to_pylist()
     width = min(map(len, raw))
     bits = np.stack([np.bitwise_or.reduce(np.frombuffer(r, dtype=np.uint64).reshape(-1, width // 8), axis=0) for r in raw])
     left, right = [], []
+    best, partner = np.zeros(len(node)), np.arange(len(node))
     for i in range(len(node) - 1):
         rest = slice(i + 1, None)
         both = np.minimum(
@@ -124,8 +116,19 @@ def possible(members: pa.StructArray, threshold: float, across: bool) -> tuple[n
         if across:
             good &= piece[rest] != piece[i]
         at = np.flatnonzero(good) + i + 1
+        if likeliest:
+            if len(at):
+                alike = both[at - i - 1] / (n[i] + n[at] - both[at - i - 1])
+                better = alike > best[at]
+                best[at[better]], partner[at[better]] = alike[better], i
+                if alike.max() > best[i]:
+                    best[i], partner[i] = alike.max(), at[alike.argmax()]
+            continue
         left.append(np.minimum(node[i], node[at]))
         right.append(np.maximum(node[i], node[at]))
+    if likeliest:
+        at = np.flatnonzero(best)
+        left, right = [np.minimum(node[at], node[partner[at]])], [np.maximum(node[at], node[partner[at]])]
     return np.concatenate(left), np.concatenate(right)
 
 
@@ -202,9 +205,9 @@ def group_near_copies(documents: DataFrame, length: int = 4, percent: int = 85,
     texts = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     rows = stored(features(texts, length), "features")
     nodes = stored(rows.filter("node IS NOT NULL").dropDuplicates(["node"]), "nodes")
-    near = stored(linked(stars(nodes), nodes, texts, length, percent), "near")
-    heads = near.groupBy("b").agg(F.min("a").alias("label")).withColumnRenamed("b", "node")
-    labelled = nodes.join(heads, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    alone = nodes.withColumn("label", F.col("node"))
+    near = stored(linked(tile_pairs(alone, percent / 100, likeliest=True), nodes, texts, length, percent), "near")
+    labelled = nodes.join(components(near), "node", "left").withColumn("label", F.coalesce("label", "node"))
     far = linked(tile_pairs(labelled, percent / 100), nodes, texts, length, percent)
     groups = components(near.union(far))
     classes = (rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc").alias("first"))
