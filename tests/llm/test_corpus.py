@@ -1,6 +1,7 @@
 """Corpus operators on small rows, odd ones included, against plain definitions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def test_near_copies_are_grouped(odd, none):
     assert near_copies.group_near_copies(none).count() == 0
 
 
+def test_likeliest_partners_are_few_and_among_all_pairs():
+    rng = np.random.default_rng(1)
+    base = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    members = []
+    for node in range(60):
+        own = base.copy()
+        own[rng.choice(300, 15, replace=False)] = rng.integers(0, 1 << 63, 15, dtype=np.uint64)
+        own = np.unique(own)
+        members.append((node, len(own), node, True, 0, near_copies.signature(own)[2]))
+    tile = pa.StructArray.from_arrays([pa.array(c) for c in zip(*members, strict=True)],
+                                      names=["node", "n", "label", "home", "piece", "bits"])
+    every = set(zip(*(x.tolist() for x in near_copies.possible(tile, 0.8, False, False)), strict=True))
+    best = set(zip(*(x.tolist() for x in near_copies.possible(tile, 0.8, False, True)), strict=True))
+    assert len(every) == 60 * 59 // 2
+    assert best <= every and len(best) <= 60 and {n for pair in best for n in pair} == set(range(60))
+
+
 def test_benchmark_passages_are_cut(spark, odd):
     items = spark.createDataFrame([(1, " ".join(WORDS[:12])), (2, None), (3, "Ünique, short!")], "item_id long, text string")
     text = "Before it. " + ", ".join(WORDS[:11]).upper() + " after it " * 9 + "ÜNIQUE? Ünique short."
