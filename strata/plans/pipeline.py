@@ -82,13 +82,16 @@ def landed_to_bronze(df: DataFrame, headers: Sequence[str]) -> DataFrame:
 def load_bronze(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
     """Read, align, rename and store one source; returns the stored table.
 
-    With write mode ``append`` the rows are added to those stored before.
+    With write mode ``append`` the rows are added to those stored before. An
+    unknown mode or reader option fails before anything is written.
     """
+    if spec.write.mode not in ("overwrite", "append"):
+        raise ValueError(f"write mode not supported: {spec.write.mode}")
+    raw = with_optional_columns(read_source(spark, spec, listing), spec.optional_headers)
     if spec.format in ("csv", "json", "xlsx"):
         # files that cannot be parsed are listed beside the bronze table, not silently skipped
         bad = corrupt_files(source_files(spark, spec, listing), options=spec.options if spec.format == "csv" else None)
         replace_table(bad, spec.write.location + "_rejected_files")
-    raw = with_optional_columns(read_source(spark, spec, listing), spec.optional_headers)
     df = to_bronze(raw, spec.headers)
     if spec.write.mode == "append" and table_exists(spark, spec.write.location):
         df = read_current(spark, spec.write.location, spec.write.format).unionByName(df, allowMissingColumns=True)
