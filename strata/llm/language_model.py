@@ -12,7 +12,7 @@ Single words are told apart by 64-bit hashes, the two words of a bigram by 32 bi
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,18 +61,30 @@ def mapped(array: np.ndarray) -> np.ndarray:
         return np.memmap(file, dtype=array.dtype, mode="r")
 
 
-def summed(keys: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sums of their numbers, without zeros."""
-    if not keys:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    keys, numbers = np.concatenate(keys), np.concatenate(numbers)
-    keys, numbers = keys[numbers > 0], numbers[numbers > 0]
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, numbers = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(keys, kind="stable")
-    keys, numbers = keys[order], numbers[order].astype(np.int64)
+    keys, numbers = keys[order], numbers[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
     return keys[first], np.add.reduceat(numbers, first) if len(first) else np.empty(0, np.int64)
 
 
+def summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with the sums of their numbers, without zeros.
+
+    Parts are added up whenever they outgrow the sums so far, so memory follows the
+    distinct keys, not the number of parts.
+    """
+    whole, waiting, size = (np.empty(0, np.uint64), np.empty(0, np.int64)), [], 0
+    for keys, numbers in parts:
+        some = numbers > 0
+        waiting.append((keys[some], numbers[some].astype(np.int64)))
+        size += len(waiting[-1][0])
+        if size > max(len(whole[0]), 1 << 20):
+            whole, waiting, size = merged([whole, *waiting]), [], 0
+    return merged([whole, *waiting])
+
+
 def look_up(keys: np.ndarray, numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.zeros(len(wanted), dtype=np.int64)
@@ -163,13 +175,13 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
 
     def serve_pairs(asked: pa.Table) -> pa.Table:
         shard = asked["shard"][0].as_py()
-        wanted = [unpacked_keys(k.as_py()) for k in asked["keys"]]
-        keys, counts = map(mapped, summed(wanted, [unpacked(n.as_py()) for n in asked["numbers"]]))
+        wanted = lambda: (unpacked_keys(k.as_py()) for k in asked["keys"])  # anew each time, one chunk in memory
+        keys, counts = map(mapped, summed(zip(wanted(), (unpacked(n.as_py()) for n in asked["numbers"]), strict=True)))
         context, start = np.unique(keys >> np.uint64(32), return_index=True)
         facts = [np.add.reduceat(x.astype(np.int64), start) if len(start) else np.empty(0, np.int64)
                  for x in (counts, counts == 1, counts == 2, counts >= 3)]
         out = [(TOTALS, 0, -1, b"", packed(counts_of_counts(counts)))]
-        for chunk, own in zip(asked["chunk"].to_pylist(), wanted, strict=True):
+        for chunk, own in zip(asked["chunk"].to_pylist(), wanted(), strict=True):
             before = np.unique(own >> np.uint64(32))
             out.append((PAIR, shard, chunk, b"", packed(look_up(keys, counts, own).astype(np.uint32))))
             out.append((CONTEXT, shard, chunk, b"", packed(np.concatenate(
@@ -182,14 +194,13 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
 
     def serve_words(asked: pa.Table) -> pa.Table:
         shard, kinds = asked["shard"][0].as_py(), asked["kind"].to_pylist()
-        keys = [unpacked_keys(k.as_py()) for k in asked["keys"]]
-        numbers = [unpacked(n.as_py()) for n in asked["numbers"]]
-        of = lambda kind: map(mapped, summed([k for k, x in zip(keys, kinds, strict=True) if x == kind],
-                                             [n for n, x in zip(numbers, kinds, strict=True) if x == kind]))
+        of = lambda kind: map(mapped, summed((unpacked_keys(k.as_py()), unpacked(n.as_py())) for k, n, x in zip(
+            asked["keys"], asked["numbers"], kinds, strict=True) if x == kind))
         (word, count_), (after, ways) = of(WORD), of(FOLLOWS)
         out = [(TOTALS, 1, -1, b"", packed(counts_of_counts(count_))), (TOTALS, 2, -1, b"", packed(counts_of_counts(ways)))]
-        for chunk, own, kind in zip(asked["chunk"].to_pylist(), keys, kinds, strict=True):
+        for chunk, packed_own, kind in zip(asked["chunk"].to_pylist(), asked["keys"], kinds, strict=True):
             if kind == WORD:
+                own = unpacked_keys(packed_own.as_py())
                 out.append((WORD, shard, chunk, b"", packed(look_up(word, count_, own).astype(np.uint32))))
                 out.append((FOLLOWS, shard, chunk, b"", packed(
                     look_up(after, ways, own >> np.uint64(32) << np.uint64(32)).astype(np.uint32))))
