@@ -102,6 +102,15 @@ def test_private_data_is_confirmed_by_checksums(spark, odd):
     assert private.find_private(odd).filter("size(private_data) > 0").count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # made up for the test around public example numbers
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = [f"{german} Please pay", f"{german} BIC COBADEFFXXX", f"{british} 2024 {norwegian} A", f"{german}1", "DE88" + german[4:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = {r.n: [r.text[s.first : s.last] for s in r.private_data] for r in private.find_private(docs, kinds=("iban",)).collect()}
+    assert found == {0: [german], 1: [german], 2: [british, norwegian], 3: [], 4: []}
+
+
 def test_fingerprints_merge_and_estimate(spark, odd):
     s = fingerprints.sketch
     pair = spark.createDataFrame([(" ".join(f"a{i}" for i in range(2000)), " ".join(f"a{i}" for i in range(1000, 3000)))], "a string, b string")
