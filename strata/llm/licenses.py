@@ -8,6 +8,7 @@ the notice is there and where.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import ALPHANUMERIC, chain, find_words, hash_words, slices
 
-#: Notices by licence, as their licences word them.
+#: Notices by licence, as their licences word them. What stands in braces names the licence and must be there word for word.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
@@ -36,21 +37,32 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
                 "this work."],
     "reserved": ["All rights reserved."],
 }
+for _short, _long, _versions in (("GPL", "GNU General Public License", ("2", "3")), ("AGPL", "GNU Affero General Public License", ("3",)),
+                                 ("LGPL", "GNU Lesser General Public License", ("2.1", "3"))):
+    _free = f"This program is free software: you can redistribute it and/or modify it under the terms of the {{{_long}}} as " \
+            "published by the Free Software Foundation"
+    NOTICES[_short] = [_free, f"This work is licensed under the {{{_long}}}."]
+    for _version in _versions:
+        _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES[_name] = [f"This work is licensed under the {{{_long}, version {_version}}}.",
+                          f"{_free}, {{version {_version} of the License}}."]
+        NOTICES[f"{_name}-or-later"] = [
+            f"{_free}, either {{version {_version} of the License, or (at your option) any later version}}."]
+for _short, _long in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    NOTICES[f"CC-{_short}"] = [f"This work is licensed under a {{Creative Commons {_long} License}}."]
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        _named = _long if _version == "4.0" else _long.replace("Derivatives", "Derivs")
+        NOTICES[f"CC-{_short}-{_version}"] = [
+            f"Licensed under {{CC {_short} {_version}}}.",
+            f"This work is licensed under a {{Creative Commons {_named} {_version}}} {_area} License."]
 
 GRAM_WORDS = 3
 #: Of so many fingerprints in a row, one at least is in the index.
@@ -64,14 +76,20 @@ def words_of(text: str) -> np.ndarray:
     return hash_words(find_words(pa.array([text]), ALPHANUMERIC))
 
 
+def holds(words: list[int], name: list[int]) -> bool:
+    """Whether a name stands among the words, with nothing in between."""
+    return any(words[i : i + len(name)] == name for i in range(len(words) - len(name) + 1))
+
+
 class Index:
     """Winnowed fingerprints of all templates, sorted, with their places."""
 
     def __init__(self, notices: dict[str, list[str]]) -> None:
-        self.templates = [(name, words_of(text).tolist()) for name, texts in notices.items() for text in texts]
-        self.templates = [(name, words) for name, words in self.templates if len(words) >= GRAM_WORDS]
+        self.templates = [(name, words_of(text).tolist(), [words_of(n).tolist() for n in re.findall(r"\{(.*?)\}", text, re.S)])
+                          for name, texts in notices.items() for text in texts]
+        self.templates = [t for t in self.templates if len(t[1]) >= GRAM_WORDS]
         entries = set()
-        for number, (_, words) in enumerate(self.templates):
+        for number, (_, words, _) in enumerate(self.templates):
             grams = chain(np.array(words, dtype=np.uint64), GRAM_WORDS).tolist()
             for start in range(max(1, len(grams) - WINDOW + 1)):
                 gram, place = min((g, -p) for p, g in enumerate(grams[start : start + WINDOW], start))
@@ -118,14 +136,15 @@ def notices_in(words: np.ndarray, index: Index, least: float) -> list[tuple[str,
         return []
     listed, found = words.tolist(), []
     for number, shifts in spots.items():
-        name, template = index.templates[number]
+        name, template, names = index.templates[number]
         last = None
         for shift in sorted(shifts):
             if last is not None and shift - last <= BAND // 2:
                 continue  # the band around the last shift covers this one
             last = shift
             matches, first, end = align(template, listed, shift)
-            if matches >= least * len(template) and (len(template) > 5 or matches == end - first == len(template)):
+            if (matches >= least * len(template) and (len(template) > 5 or matches == end - first == len(template))
+                    and all(holds(listed[first:end], n) for n in names)):
                 found.append((matches, matches / len(template), name, first, end))
     out, taken = [], []
     for matches, coverage, name, first, end in sorted(found, key=lambda f: (-f[0] * f[1], f[3], f[2])):
@@ -140,6 +159,7 @@ def find_notices(documents: DataFrame, notices: dict[str, list[str]] | None = No
     """Documents with `notices`: licence, share of the template found, matched words, and the span in code points.
 
     Templates of five words or fewer must stand word for word, others by `least` of their words.
+    What a template has in braces must be there without a word more or less.
     Letter case and punctuation don't count. NULL and empty texts have none. Of notices
     that overlap, the one that matches best stays. A column named notices is replaced.
     """

@@ -160,3 +160,20 @@ def test_license_notices_with_small_changes(spark, odd):
     found = [(n.license, text[n.first : n.last][:8]) for n in licenses.find_notices(docs).first().notices]
     assert found == [("MIT", "released"), ("GPL", "This pro")]
     assert licenses.find_notices(odd).filter("size(notices) > 0").count() == 0
+
+
+def test_words_that_change_a_license_change_its_name(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by " \
+           "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    work = "This work is licensed under a Creative Commons {} License."
+    texts = {
+        work.format("Attribution 4.0 International"): "CC-BY-4.0",
+        work.format("Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+        work.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0",
+        work.format("Attribution-ShareAlike 3.0 Unported"): "CC-BY-SA-3.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        free.format("General Public License"): "GPL-3.0-or-later",
+        free.format("Affero General Public License"): "AGPL-3.0-or-later",
+    }
+    found = licenses.find_notices(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: [n.license for n in r.notices] for r in found} == {t: [name] for t, name in texts.items()}
