@@ -3,7 +3,8 @@
 Notices are known as templates. Winnowed fingerprints of their words lie in an inverted
 index; fingerprints found in a document propose a template and a place, and an
 alignment along that place, with room for a few words more or less, tells how much of
-the notice is there and where.
+the notice is there and where. Whole licence texts are aligned piece by piece, and pieces
+found in order make one notice.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +66,16 @@ for _short, _long in {
             f"Licensed under {{CC {_short} {_version}}}.",
             f"This work is licensed under a {{Creative Commons {_named} {_version}}} {_area} License."]
 
+for _path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+    NOTICES[_path.stem] = [*NOTICES.get(_path.stem, []), _path.read_text(encoding="utf-8")]
+
 GRAM_WORDS = 3
 #: Of so many fingerprints in a row, one at least is in the index.
 WINDOW = 4
 #: Words by which a copy may run ahead of its template or fall behind.
 BAND = 4
+#: Words in a piece of a long template, and words that may be inserted between two pieces.
+PIECE_WORDS, BETWEEN_PIECES = 20, 100
 NOTICE = "array<struct<license:string,coverage:double,words:int,first:int,last:int>>"
 
 
@@ -88,8 +95,14 @@ class Index:
         self.templates = [(name, words_of(text).tolist(), [words_of(n).tolist() for n in re.findall(r"\{(.*?)\}", text, re.S)])
                           for name, texts in notices.items() for text in texts]
         self.templates = [t for t in self.templates if len(t[1]) >= GRAM_WORDS]
-        entries = set()
+        #: Template, place in it and words of every piece; templates of up to two pieces stay whole.
+        self.pieces = []
         for number, (_, words, _) in enumerate(self.templates):
+            count = len(words) // PIECE_WORDS if len(words) > 2 * PIECE_WORDS else 1
+            cuts = [len(words) * i // count for i in range(count + 1)]
+            self.pieces += [(number, a, words[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        entries = set()
+        for number, (_, _, words) in enumerate(self.pieces):
             grams = chain(np.array(words, dtype=np.uint64), GRAM_WORDS).tolist()
             for start in range(max(1, len(grams) - WINDOW + 1)):
                 gram, place = min((g, -p) for p, g in enumerate(grams[start : start + WINDOW], start))
@@ -99,7 +112,7 @@ class Index:
         self.places = [e[1:] for e in entries]
 
     def proposals(self, grams: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(place in the text, template, place in the template) of every fingerprint found."""
+        """(place in the text, piece, place in the piece) of every fingerprint found."""
         low = np.searchsorted(self.grams, grams)
         for at in np.flatnonzero(self.grams[np.minimum(low, len(self.grams) - 1)] == grams).tolist():
             for entry in range(int(low[at]), int(np.searchsorted(self.grams, grams[at], side="right"))):
@@ -127,22 +140,48 @@ def align(template: list[int], words: list[int], shift: int) -> tuple[int, int,
     return matches, first, -last
 
 
+def joined(found: list[tuple[int, int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Matched words, first and last (exclusive) word of the best row of pieces up to each piece found.
+
+    Pieces are (first word, last, matches, place in the template, length).
+    """
+    found, rows, oldest = sorted(found), [], 0
+    reach = max(place + length for *_, place, length in found) + BETWEEN_PIECES
+    for first, end, matches, place, length in found:
+        while oldest < len(rows) and found[oldest][1] < first - reach:
+            oldest += 1
+        best = (0, first)
+        for (_, end_, _, place_, length_), (matches_, first_) in zip(found[oldest : len(rows)], rows[oldest:], strict=True):
+            if place_ < place and end_ <= first <= end_ + place - place_ - length_ + BETWEEN_PIECES:
+                best = max(best, (matches_, first_))
+        rows.append((best[0] + matches, best[1]))
+        yield rows[-1][0], rows[-1][1], end
+
+
 def notices_in(words: np.ndarray, index: Index, least: float) -> list[tuple[str, float, int, int, int]]:
     """Notices among a text's words, best first where they overlap; then in order."""
-    spots: dict[int, set[int]] = defaultdict(set)
-    for at, number, place in index.proposals(chain(words, GRAM_WORDS)):
-        spots[number].add(at - place)
+    spots: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
+    for at, piece, place in index.proposals(chain(words, GRAM_WORDS)):
+        spots[index.pieces[piece][0]][piece].add(at - place)
     if not spots:
         return []
     listed, found = words.tolist(), []
-    for number, shifts in spots.items():
+    for number, pieces in spots.items():
         name, template, names = index.templates[number]
-        last = None
-        for shift in sorted(shifts):
-            if last is not None and shift - last <= BAND // 2:
-                continue  # the band around the last shift covers this one
-            last = shift
-            matches, first, end = align(template, listed, shift)
+        if sum(len(index.pieces[p][2]) for p in pieces) < least * len(template):
+            continue  # too few pieces to be enough, even if each were complete
+        parts = []
+        for piece, shifts in pieces.items():
+            _, place, part = index.pieces[piece]
+            last = None
+            for shift in sorted(shifts):
+                if last is not None and shift - last <= BAND // 2:
+                    continue  # the band around the last shift covers this one
+                last = shift
+                matches, first, end = align(part, listed, shift)
+                if 2 * matches >= len(part):
+                    parts.append((first, end, matches, place, len(part)))
+        for matches, first, end in joined(parts) if parts else ():
             if (matches >= least * len(template) and (len(template) > 5 or matches == end - first == len(template))
                     and all(holds(listed[first:end], n) for n in names)):
                 found.append((matches, matches / len(template), name, first, end))
@@ -159,6 +198,7 @@ def find_notices(documents: DataFrame, notices: dict[str, list[str]] | None = No
     """Documents with `notices`: licence, share of the template found, matched words, and the span in code points.
 
     Templates of five words or fewer must stand word for word, others by `least` of their words.
+    Pieces of long templates count when half of their words are there, so a long insertion may cost half a piece.
     What a template has in braces must be there without a word more or less.
     Letter case and punctuation don't count. NULL and empty texts have none. Of notices
     that overlap, the one that matches best stays. A column named notices is replaced.

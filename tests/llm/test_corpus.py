@@ -177,3 +177,16 @@ def test_words_that_change_a_license_change_its_name(spark):
     }
     found = licenses.find_notices(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r.text: [n.license for n in r.notices] for r in found} == {t: [name] for t, name in texts.items()}
+
+
+def test_whole_license_texts_are_one_notice():
+    index = licenses.Index(licenses.NOTICES)
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense"):
+        words = licenses.words_of(licenses.NOTICES[name][-1])
+        half = len(words) // 2
+        added = licenses.words_of("some words put in by hand that are not in the text")
+        text = np.concatenate([added, words[:half], added, words[half:], added])
+        ((found, coverage, _, first, end),) = licenses.notices_in(text, index, 0.8)
+        assert (found, first, end) == (name, len(added), len(text) - len(added)) and coverage > 0.9
+    affero = licenses.NOTICES["GPL-3.0"][-1].replace("GNU General", "GNU Affero General")
+    assert "GPL-3.0" not in [n[0] for n in licenses.notices_in(licenses.words_of(affero), index, 0.8)]
