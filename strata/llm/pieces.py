@@ -17,10 +17,11 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -35,6 +36,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONG_WORD = 48
 #: Words whose ids a worker remembers.
 KNOWN_WORDS = 300_000
+#: The rank of two symbols that form no piece.
+NO_PIECE = np.int32((1 << 31) - 1)
 
 
 class Pieces:
@@ -66,7 +69,7 @@ class Pieces:
         self.text[library.unk_id()] = " ⁇ ".encode()
         self.opens_word = {i for n, i in number.items() if n[0] == SPACE}
         # a letter outside the vocabulary is the symbol size + its code point
-        self.letter = np.arange(size, size + 0x110000, dtype=np.int64)
+        self.letter = np.arange(size, size + 0x110000, dtype=np.int32)
         for n, i in number.items():
             if len(n) == 1:
                 self.letter[ord(n)] = i
@@ -77,48 +80,48 @@ class Pieces:
                 left, right = symbol(n[:cut]), symbol(n[cut:])
                 if left is not None and right is not None:
                     merges[int(left) << 32 | int(right)] = (library.get_score(i), i)
-        self.merges = merges
+        ranks = {score: rank for rank, score in enumerate(sorted({s for s, _ in merges.values()}, reverse=True))}
+        self.merges = {pair: (ranks[score], i) for pair, (score, i) in merges.items()}
         self.pairs = np.array(sorted(merges), dtype=np.int64)
-        self.scores = np.array([merges[p][0] for p in self.pairs.tolist()])
-        self.merged = np.array([merges[p][1] for p in self.pairs.tolist()], dtype=np.int64)
+        self.ranks, self.merged = np.array([self.merges[p] for p in self.pairs.tolist()], dtype=np.int32).T.copy()
+        self.begin, self.end = (np.array([i], dtype="<u4").tobytes() for i in (library.bos_id(), library.eos_id()))
         self.known: dict[str, bytes] = {}
 
     def candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The score and the piece of every pair of symbols; minus infinity where they form none."""
-        pair = left << 32 | right
+        """The rank of every pair's score and the piece that it forms; NO_PIECE where it forms none."""
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        there = self.pairs[at] == pair
-        return np.where(there, self.scores[at], -np.inf), self.merged[at]
+        return np.where(self.pairs[at] == pair, self.ranks[at], NO_PIECE), self.merged[at]
 
     def merge_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of many words and the word of each; every step takes the top of all agendas."""
         symbol = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
-        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        score, piece = np.full(len(symbol), -np.inf), np.zeros(len(symbol), dtype=np.int64)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64, len(words)))
+        rank, piece = np.full(len(symbol), NO_PIECE), np.zeros(len(symbol), dtype=np.int32)
         inner = np.flatnonzero(word[1:] == word[:-1])
-        score[inner], piece[inner] = self.candidates(symbol[inner], symbol[inner + 1])
+        rank[inner], piece[inner] = self.candidates(symbol[inner], symbol[inner + 1])
         ready = []
         while len(symbol):
             first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            best = np.repeat(np.maximum.reduceat(score, first), np.diff(np.append(first, len(word))))
-            live = best > -np.inf
+            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
+            live = best < NO_PIECE
             if not live.all():
                 ready.append((symbol[~live], word[~live]))
-                symbol, word, score, piece, best = (a[live] for a in (symbol, word, score, piece, best))
+                symbol, word, rank, piece, best = (a[live] for a in (symbol, word, rank, piece, best))
                 if not len(symbol):
                     break
-            top = np.flatnonzero(score == best)
+            top = np.flatnonzero(rank == best)
             top = top[np.concatenate([[True], word[top[1:]] != word[top[:-1]]])]
             symbol[top] = piece[top]
             keep = np.ones(len(symbol), dtype=bool)
             keep[top + 1] = False
-            symbol, word, score, piece = (a[keep] for a in (symbol, word, score, piece))
+            symbol, word, rank, piece = (a[keep] for a in (symbol, word, rank, piece))
             at = top - np.arange(len(top))
             new = np.concatenate([at, at[at > 0] - 1])
-            score[new] = -np.inf
+            rank[new] = NO_PIECE
             new = new[new + 1 < len(word)]
             new = new[word[new] == word[new + 1]]
-            score[new], piece[new] = self.candidates(symbol[new], symbol[new + 1])
+            rank[new], piece[new] = self.candidates(symbol[new], symbol[new + 1])
         symbols, of = (np.concatenate(a) for a in zip(*ready, strict=True))
         order = np.argsort(of, kind="stable")
         return symbols[order], of[order]
@@ -131,7 +134,7 @@ class Pieces:
         def entry(a: int) -> tuple | None:
             b = after[a]
             found = self.merges.get(symbol[a] << 32 | symbol[b]) if b < len(symbol) else None
-            return found and (-found[0], a, b, symbol[a], symbol[b], found[1])
+            return found and (found[0], a, b, symbol[a], symbol[b], found[1])
 
         agenda = [e for e in map(entry, range(len(symbol))) if e]
         heapify(agenda)
@@ -159,21 +162,30 @@ class Pieces:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *end[:-1].tolist()], end.tolist(), strict=True)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({w for words in cut for w in words if w not in self.known})
-        short, long = [w for w in new if len(w) <= LONG_WORD], [w for w in new if len(w) > LONG_WORD]
+    def learn(self, words: list[str]) -> None:
+        """Find the ids of new words, and check them against the library."""
+        short, long = [w for w in words if len(w) <= LONG_WORD], [w for w in words if len(w) > LONG_WORD]
         if short:
             self.known.update(zip(short, self.spell(*self.merge_together(short), len(short)), strict=True))
         for w in long:
             symbols = self.merge_alone(w)
             self.known[w] = self.spell(symbols, np.zeros(len(symbols), dtype=np.int64), 1)[0]
-        begin, end = (np.array([i], dtype="<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
-        out = [b"".join([begin, *map(self.known.__getitem__, words), end]) for words in cut]
-        for w in long:
-            del self.known[w]
+        # the library puts the first space before a word itself; a single space has nothing to merge
+        words = [w for w in words if w != SPACE]
+        wanted = self.library.encode([w[1:] for w in words], num_threads=1)
+        if np.fromiter(chain.from_iterable(wanted), "<u4").tobytes() != b"".join(map(self.known.__getitem__, words)):
+            raise ValueError("the sentencepiece library gives other ids for these texts")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = list(set().union(*cut).difference(self.known))
+        self.learn(new)
+        out = [b"".join([self.begin, *map(self.known.__getitem__, words), self.end]) for words in cut]
+        for w in new:
+            if len(w) > LONG_WORD:
+                del self.known[w]
         return out
 
     def decode(self, ids: bytes) -> str:
@@ -190,52 +202,28 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
-    """The ids of a text under the model whose file's bytes are given."""
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
-        return pa.array([ids for part in parts for ids in pieces_of(model).encode(part.column(0).to_pylist())], pa.binary())
-
-    return encode(text)
-
-
-def decode_pieces(ids: Column, model: bytes) -> Column:
-    """The text of ids as `encode_pieces` gives them; NULL for NULL."""
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else pieces_of(model).decode(v) for v in values.to_pylist()], pa.string())
+def encode_pieces(documents: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The pieces of every text under the model whose file's bytes are given: key, ids and decoded, the text of the ids.
 
-    return decode(ids)
-
-
-def agrees_with_library(text: Column, ids: Column, decoded: Column, model: bytes) -> Column:
-    """Whether the sentencepiece library gives the same ids for a text, and the same text for the ids."""
-    @F.arrow_udf("boolean")
-    def same(texts: pa.Array, values: pa.Array, back: pa.Array) -> pa.Array:
-        library = pieces_of(model).library
-
-        def checked() -> Iterator[bool]:
-            for part in slices(pa.RecordBatch.from_arrays([texts, values, back], ["text", "ids", "back"]), "text"):
-                own = [t or "" for t in part.column(0).to_pylist()]
-                wanted = library.encode(own, num_threads=1, add_bos=True, add_eos=True)
-                again = library.decode(wanted, num_threads=1)
-                for w, a, i, b in zip(wanted, again, part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
-                    yield np.array(w, dtype="<u4").tobytes() == i and a == b
+    Ids that the sentencepiece library gives otherwise fail the job.
+    """
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-        return pa.array(checked(), pa.bool_())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pieces_of(model)
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                ids = pieces.encode(batch.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())],
+                                                 names=["key", "ids", "decoded"])
 
-    return same(text, ids, decoded)
+    return rows.mapInArrow(encode, f"key {rows.schema['key'].dataType.simpleString()}, ids binary, decoded string").withColumnRenamed("key", key)
 
 
 def document_pieces_job(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Number and checksum of every document's pieces, and the checksum of the text they decode to."""
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = documents.withColumn("ids", encode_pieces(F.col("text"), model))
-    decoded = encoded.withColumn("decoded", decode_pieces(F.col("ids"), model))
-    return decoded.select(
+    return encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        agrees_with_library(F.col("text"), F.col("ids"), F.col("decoded"), model).alias("agrees_with_library"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -38,13 +38,11 @@ def rows(spark, texts):
 def test_pieces_equal_the_library(rows, texts):
     model = read("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_proto=model)
-    ids = rows.withColumn("ids", pieces.encode_pieces(F.col("text"), model))
-    got = ids.withColumn("back", pieces.decode_pieces(F.col("ids"), model)).withColumn(
-        "same", pieces.agrees_with_library(F.col("text"), F.col("ids"), F.col("back"), model)).collect()
-    for row in got:
-        wanted = library.encode(row.text or "", add_bos=True, add_eos=True)
-        assert np.frombuffer(row.ids, "<u4").tolist() == wanted
-        assert row.back == library.decode(wanted) and row.same
+    got = {r.doc_id: r for r in pieces.encode_pieces(rows, model).collect()}
+    for i, text in enumerate(texts):
+        wanted = library.encode(text or "", add_bos=True, add_eos=True)
+        assert np.frombuffer(got[i].ids, "<u4").tolist() == wanted
+        assert got[i].decoded == library.decode(wanted)
 
 
 def test_any_ids_decode_as_in_the_library():
@@ -116,4 +114,4 @@ def test_alignment_equals_a_walk_over_the_tokens(rows, texts):
 def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert alignment.align_tokenizers(none, read("byte_bpe_50k.json"), read("piece_bpe_32k.model")).count() == 0
-    assert none.select(pieces.encode_pieces(F.col("text"), read("piece_bpe_32k.model"))).count() == 0
+    assert pieces.encode_pieces(none, read("piece_bpe_32k.model")).count() == 0
