@@ -200,9 +200,11 @@ def remove_passages(documents: DataFrame, items: DataFrame, window: int = 10, ma
 
     Every hit is cut from the text, with what stands between its words. A document
     goes altogether when hits cover more than `max_coverage` of its words. Other
-    documents, NULL texts included, stay as they are.
+    documents, NULL texts included, stay as they are, and so do all other columns.
     """
-    found = find_passages(documents, items, window, text, item_text=item_text)
+    names = documents.columns
+    numbered, text = documents.toDF(*(f"__{i}" for i in range(len(names)))), f"__{names.index(text)}"
+    found = find_passages(numbered, items, window, text, item_text=item_text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +223,7 @@ def remove_passages(documents: DataFrame, items: DataFrame, window: int = 10, ma
 
     hit_words = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["words"])
     kept = found.filter(hit_words <= max_coverage * F.col("n_words"))
-    return kept.mapInArrow(cut, kept.schema).select(*documents.columns)
+    return kept.mapInArrow(cut, kept.schema).select(*numbered.columns).toDF(*names)
 
 
 def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from strata.llm.languages import held_out
 from strata.llm.tables import stored
 from strata.llm.words import BETWEEN_SPACES, find_words, hash_words, slices
 
-#: Text in a chunk; the model has about one shard for two chunks.
-CHUNK_BYTES = 8 << 20
+#: Text in a chunk, and text for which the model has a shard, about.
+CHUNK_BYTES, SHARD_BYTES = 4 << 20, 16 << 20
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 WORD, PAIR, FOLLOWS, CONTEXT, TOTALS, TEXTS = range(6)
 MESSAGE = "kind int, shard int, chunk long, keys binary, numbers binary"
@@ -158,7 +158,7 @@ def score_documents(documents: DataFrame, train: Column, key: str = "doc_id", te
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                             F.coalesce(train, F.lit(False)).alias("train"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, (size // CHUNK_BYTES // 2).bit_length())
+    bits = max(0, (size // SHARD_BYTES).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32

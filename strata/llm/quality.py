@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from strata.llm.words import BETWEEN_SPACES, find_words, hash_words, mix, slices
 PASSAGE_WORDS = 50
 #: The model is fitted on this many labelled documents at most, chosen by a hash of their id.
 FIT_DOCUMENTS = 4000
-#: Documents of more passages than this are scored, but not used for the fit.
-FIT_PASSAGES = 2000
+#: From longer documents the fit takes this many passages, evenly spread. Scores come from all passages.
+FIT_PASSAGES = 400
 CODES = 16
 
 _CLASSES = {"upper": [*range(65, 91)], "digit": [*range(48, 58)], "stop": [*b".,;:'"], "shout": [*b"!?"],
@@ -134,7 +133,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     """A model from labelled documents, None if there are none.
 
     Labels are 0 and 1; other rows of `labels` are left out. At most FIT_DOCUMENTS
-    documents reach the driver, each as passage features.
+    documents reach the driver, each as features of at most FIT_PASSAGES passages.
     """
     chosen = (labels.filter(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label")).dropna()
               .dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(FIT_DOCUMENTS))
@@ -144,10 +143,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
         for whole in batches:
             for batch in slices(whole, "text"):
                 x, at = passage_features(batch.column(1))
-                bags = [x[a:b].tobytes() if b - a <= FIT_PASSAGES else None for a, b in zip(at[:-1], at[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary())], names=["label", "bag"])
+                chosen = (np.linspace(a, b - 1, min(b - a, FIT_PASSAGES)).astype(int) for a, b in zip(at[:-1], at[1:], strict=True))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x[c].tobytes() for c in chosen], pa.binary())],
+                                                 names=["label", "bag"])
 
-    bags = rows.mapInArrow(encode, "label int, bag binary").dropna().collect()
+    bags = rows.mapInArrow(encode, "label int, bag binary").collect()
     if not bags:
         return None
     bags.sort(key=lambda r: (bytes(r.bag), r.label))
@@ -155,22 +155,22 @@ def learn_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     return fit(np.concatenate(x), np.concatenate([[0], np.cumsum([len(b) for b in x])]), np.array([r.label for r in bags], float))
 
 
-def score_quality(documents: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
-    """Documents with `score`, the likelihood of good quality from all their passages.
+def score_quality(documents: DataFrame, model: Model | None, text: str = "text", into: str = "score") -> DataFrame:
+    """Documents with `into`, the likelihood of good quality from all their passages.
 
     NULL and empty texts are scored like any other, as one empty passage. Without a
-    model every score is 0.5. A column named score is replaced.
+    model every score is 0.5. A column that is already named so is replaced.
     """
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        out = []
-        for batch in slices(pa.RecordBatch.from_pydict({"t": pa.array(texts, pa.string())}), "t"):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        out = [np.empty(0)]
+        for batch in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             x, at = passage_features(batch.column(0))
             x = np.clip((x - model.center) / model.scale, -8, 8)
             out.append(_forward(list(model[2:]), x, at)[5])
-        return pd.Series(np.concatenate(out) if out else np.empty(0))
+        return pa.array(np.concatenate(out))
 
-    return documents.drop("score").withColumn("score", F.lit(0.5) if model is None else score(text))
+    return documents.drop(into).withColumn(into, F.lit(0.5) if model is None else score(text))
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
