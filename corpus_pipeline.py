@@ -23,7 +23,7 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, doesn't reject."""
     model = learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_quality(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return score_quality(docs, model, into="__quality").filter(F.col("__quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
