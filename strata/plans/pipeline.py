@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.config import (
     CUSTOMER_HEADERS,
@@ -43,15 +44,18 @@ from strata.operators.layout import range_boundaries, zorder
 from strata.operators.schema import align_columns, clean_column_names, with_optional_columns
 from strata.plans import sales
 from strata.plans.reports import align_orders_like, rejected_customers
-from strata.session import run_folder
-from strata.sources.files import read_source, source_files, validate_names
-from strata.sources.landing import corrupt_files
+from strata.session import broadcast_if_bounded, run_folder
+from strata.sources.files import FORMATS, decode_source, read_source, reader_options, source_files, source_rows, validate_names
+from strata.sources.landing import unreadable
 from strata.sources.tables import (
+    append_folder,
+    current_folders,
     current_version,
     hadoop_fs,
     read_current,
     read_parquet_table,
     read_table_name,
+    register_folders,
     replace_table,
     upsert_table,
     write_partitioned,
@@ -79,24 +83,60 @@ def landed_to_bronze(df: DataFrame, headers: Sequence[str]) -> DataFrame:
     return aligned.toDF(*[mapping.get(c, c) for c in aligned.columns])
 
 
+FILE_KEY = ["path", "length", "modificationTime"]
+
+
+def not_loaded(files: DataFrame, location: str) -> DataFrame:
+    """Those of ``files`` that the appended table at ``location`` doesn't hold yet.
+
+    A file is known by its path, length and, where the listing has it, its time.
+    """
+    folders = [f.removesuffix("/rows") + "/files" for f in current_folders(files.sparkSession, location) if f.endswith("/rows")]
+    if not folders:
+        return files
+    known = [c for c in FILE_KEY if c in files.columns]
+    loaded = files.sparkSession.read.parquet(*folders).select(*known).distinct()
+    return files.join(broadcast_if_bounded(loaded), known, "left_anti").select(*files.columns)
+
+
 def load_bronze(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
     """Read, align, rename and store one source; returns the stored table.
 
-    With write mode ``append`` the rows are added to those stored before. An
-    unknown mode or reader option fails before anything is written.
+    Files are decoded once. Those that cannot be read are listed beside the table, as
+    ``<location>_rejected_files``. With write mode ``append`` only files that earlier runs
+    haven't loaded are read, and their rows are added in files of their own; a
+    column keeps the type it was first stored with. An unknown mode or reader option fails before anything is written.
     """
+    location, fmt = spec.write.location, spec.write.format
     if spec.write.mode not in ("overwrite", "append"):
         raise ValueError(f"write mode not supported: {spec.write.mode}")
-    raw = with_optional_columns(read_source(spark, spec, listing), spec.optional_headers)
-    if spec.format in ("csv", "json", "xlsx"):
-        # files that cannot be parsed are listed beside the bronze table, not silently skipped
-        bad = corrupt_files(source_files(spark, spec, listing), options=spec.options if spec.format == "csv" else None)
-        replace_table(bad, spec.write.location + "_rejected_files")
-    df = to_bronze(raw, spec.headers)
-    if spec.write.mode == "append" and table_exists(spark, spec.write.location):
-        df = read_current(spark, spec.write.location, spec.write.format).unionByName(df, allowMissingColumns=True)
-    replace_table(df, spec.write.location, fmt=spec.write.format, table_name=spec.write.table_name)
-    return read_current(spark, spec.write.location, spec.write.format)
+    appends, files, decoded = spec.write.mode == "append", None, None
+    if spec.format in FORMATS:
+        reader_options(spec)
+        files = source_files(spark, spec, listing)
+        files = not_loaded(files, location) if appends else files
+        decoded = decode_source(spec, files)
+        if appends and table_exists(spark, location) and decoded.isEmpty():
+            return read_current(spark, location, fmt)
+    raw = read_source(spark, spec, listing) if decoded is None else source_rows(spec, decoded)
+    expected = StructType.fromDDL(", ".join(f"`{h}` {spec.types.get(h, 'string')}" for h in spec.headers))
+    df = clean_column_names(align_columns(with_optional_columns(raw, spec.optional_headers), expected, extra="null"))
+    bad = None if decoded is None else unreadable(decoded, FORMATS[spec.format])
+    if not appends:
+        if bad is not None:
+            replace_table(bad, location + "_rejected_files")
+        replace_table(df, location, fmt=fmt, table_name=spec.write.table_name)
+        return read_current(spark, location, fmt)
+    if (stored := read_current(spark, location, fmt)) is not None:
+        types = {f.name: f.dataType for f in stored.schema}
+        df = df.select(*(F.col(f"`{c}`").try_cast(types.get(c, t)).alias(c) for c, t in ((f.name, f.dataType) for f in df.schema)))
+    record = {} if files is None else {"files": files.select(*(c for c in FILE_KEY if c in files.columns)).distinct()}
+    append_folder(df, location, "rows", fmt, **record)
+    if bad is not None:
+        append_folder(bad, location + "_rejected_files", "rows")
+    if spec.write.table_name:
+        register_folders(spark, spec.write.table_name, location, fmt)
+    return read_current(spark, location, fmt)
 
 
 def bronze_ingest(spark: SparkSession, names: Sequence[str], sources: Mapping[str, SourceSpec],

@@ -16,48 +16,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import SourceSpec
-from strata.sources.landing import read_landed_csv, read_landed_excel, read_landed_json
+from strata.sources.landing import decode_once, folder_files, records_frame
 
-SUFFIX = {"csv": ".csv", "json": ".json", "xlsx": ".xlsx"}
-#: Reader options that are obeyed; any other fails. Files are always read whole, so multiLine changes nothing.
+#: Formats that are decoded file by file, by the names that configurations use for them.
+FORMATS = {"csv": "csv", "json": "json", "xlsx": "xlsx", "excel": "xlsx", "com.crealytics.spark.excel": "xlsx"}
+#: Reader options that are obeyed; any other fails. Case doesn't matter. Files are always read whole, so multiLine changes nothing.
 OPTIONS = {
-    "csv": {"sep", "delimiter", "header", "quote", "escape", "encoding", "charset", "inferSchema", "multiLine"},
-    "json": {"multiLine"},
-    "xlsx": {"header", "dataAddress", "inferSchema"},
+    "csv": ["sep", "delimiter", "header", "quote", "escape", "encoding", "charset", "inferSchema", "multiLine"],
+    "json": ["multiLine", "inferSchema"],
+    "xlsx": ["header", "dataAddress", "inferSchema"],
 }
 
 
+def reader_options(spec: SourceSpec) -> dict[str, str]:
+    """The options of a source under their usual names; an unknown one is an error."""
+    kind = FORMATS[spec.format]
+    known = {o.lower(): o for o in OPTIONS[kind]}
+    if unknown := sorted(o for o in spec.options if o.lower() not in known):
+        raise ValueError(f"options not supported for {kind} files: {unknown}")
+    return {known[o.lower()]: v for o, v in spec.options.items()}
+
+
 def source_files(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
-    """The landed files of ``spec`` as a binary file listing."""
-    suffix = SUFFIX[spec.format]
+    """The landed files of ``spec``, from its folder or the ``listing``."""
+    kind = FORMATS[spec.format]
     if listing is None:
-        return (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-                .option("recursiveFileLookup", "true").load(spec.path))
+        return folder_files(spark, spec.path, kind)
     prefix = spec.path.rstrip("/") + "/"
-    return listing.filter(F.col("path").startswith(prefix) & F.lower(F.col("path")).endswith(suffix))
+    return listing.filter(F.col("path").startswith(prefix) & F.lower(F.col("path")).endswith(f".{kind}"))
+
+
+def decode_source(spec: SourceSpec, files: DataFrame) -> DataFrame:
+    """The source's files, decoded as its options say and stored (see :mod:`strata.sources.landing`)."""
+    options = reader_options(spec)
+    sheet = options.get("dataAddress", "Worksheet").split("!")[0].strip("'")
+    return decode_once(files, FORMATS[spec.format], sheet, options)
+
+
+def source_rows(spec: SourceSpec, decoded: DataFrame) -> DataFrame:
+    """The rows of decoded files. Workbook cells stay text, CSV fields unless ``inferSchema`` is set."""
+    kind = FORMATS[spec.format]
+    infer = kind == "json" or kind == "csv" and reader_options(spec).get("inferSchema", "false").lower() == "true"
+    return records_frame(decoded, infer, spec.types, json_fields=kind == "json")
 
 
 def read_source(spark: SparkSession, spec: SourceSpec, listing: DataFrame | None = None) -> DataFrame:
     """Read one configured source with its format and options.
 
-    CSV, JSON and Excel files are read file by file from a binary listing (the
-    source folder, or ``listing``): CSV headers are matched per file, so a
-    delivery whose files order or drop columns differently still lines up,
-    and a JSON file that is not valid gives no rows instead of a corrupt
-    record. Other formats go straight to ``spark.read``.
+    CSV, JSON and Excel files are decoded file by file (the source folder, or
+    ``listing``): headers are matched per file, so a delivery whose files order or drop
+    columns differently still lines up, and a file that is not valid gives no rows
+    instead of a corrupt record. Other formats go straight to ``spark.read``.
     """
-    if spec.format not in SUFFIX:
+    if spec.format not in FORMATS:
         return spark.read.format(spec.format).options(**dict(spec.options)).load(spec.path)
-    if unknown := sorted(set(spec.options) - OPTIONS[spec.format]):
-        raise ValueError(f"options not supported for {spec.format} files: {unknown}")
-    files = source_files(spark, spec, listing)
-    if spec.format == "xlsx":
-        sheet = spec.options.get("dataAddress", "Worksheet").split("!")[0].strip("'")
-        return read_landed_excel(files, sheet=sheet, options=spec.options)
-    if spec.format == "csv":
-        infer = spec.options.get("inferSchema", "false").lower() == "true"
-        return read_landed_csv(files, infer, spec.types, spec.options)
-    return read_landed_json(files, spec.types)
+    reader_options(spec)
+    return source_rows(spec, decode_source(spec, source_files(spark, spec, listing)))
 
 
 def validate_names(names: Iterable[str], sources: Mapping[str, SourceSpec]) -> list[str]:

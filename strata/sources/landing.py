@@ -1,32 +1,39 @@
-"""Readers for raw files landed as a binary file listing.
-
-The input is a DataFrame with the schema of Spark's ``binaryFile`` source
-(``path``, ``modificationTime``, ``length``, ``content``), so the same code reads
-``spark.read.format("binaryFile").load(folder)`` in production and any table of
-landed files. Each file is parsed inside an executor task; no file content
-passes through the Spark driver. Only column names and inferred types (bounded by
-the number of distinct columns) are collected.
-
-* **JSON** documents (one array of objects per file) are parsed on the JVM with
-  ``from_json`` into maps of text, which are then cast to declared or inferred
-  types. A file that is not valid JSON gives no rows and is reported.
-* **CSV** files (header row, ``"`` quoting with doubled quotes, fields that may
-  hold commas and newlines) and **XLSX** workbooks (zipped XML) are decoded per
-  file in ``mapInArrow`` with the standard library, into records of
-  (header names, text values). CSV types are then inferred with one aggregate of
-  ``try_cast`` checks, as Spark's ``inferSchema`` would.
+"""Readers for raw landed files.
+
+Every file is decoded once, by one executor task that reads it part by part, into records of
+(header names, text values) and one row that says whether the file could be read. These
+are stored; column names, types, rows and the list of unreadable files all come from there.
+
+Files come as a listing with the columns of Spark's ``binaryFile`` source (``path``,
+``length``, ``content``), or from a folder (:func:`folder_files`), where CSV and JSON files
+may have any size. No file content passes through the Spark driver, only column names and
+types.
+
+* **JSON** files hold one document: an array of objects, or one object. Anything after it,
+  such as the further lines of a JSON Lines file, makes the file unreadable.
+* **CSV** files have a header row by default, and fields that may hold separators and line ends.
+* **XLSX** workbooks are zipped XML; one sheet is read.
+
+A file that can't be read gives no rows and is reported. In headers, a name that is
+empty becomes ``_c`` and its position, a repeated one takes its position as suffix.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import json
 import re
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import broadcast_if_bounded, run_folder
+
 RECORD_SCHEMA = "path string, length long, record long, names array<string>, values array<string>, error string"
 _ARROW_SCHEMA = pa.schema([
     ("path", pa.string()), ("length", pa.int64()), ("record", pa.int64()),
@@ -39,37 +46,144 @@ def landed(files: DataFrame, suffix: str) -> DataFrame:
     return files.filter(F.lower(F.col("path")).endswith(suffix.lower()))
 
 
+def folder_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The files of a folder and its subfolders whose names end in ``.kind``.
+
+    CSV and JSON files come in many small parts, so that they may be larger than one value can be.
+    Spark leaves out files without a single byte.
+    """
+    found = {"pathGlobFilter": f"*.{kind}", "recursiveFileLookup": "true"}
+    meta = [F.col(f"_metadata.{old}").alias(new) for old, new in (
+        ("file_path", "path"), ("file_modification_time", "modificationTime"), ("file_size", "length"))]
+    if kind == "xlsx":
+        return spark.read.format("binaryFile").options(**found).load(folder).select(*meta, "content")
+    end = "}" if kind == "json" else "\n"
+    return spark.read.options(lineSep=end, **found).text(folder).select(
+        *meta, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        F.concat(F.col("value").cast("binary"), F.lit(end).cast("binary")).alias("part"))
+
+
 # ---------------------------------------------------------------------------
 # Per-file decoders (run on executors).
 # ---------------------------------------------------------------------------
 
 
-def _csv_records(path: str, content: bytes, options: Mapping[str, str]) -> tuple[list[str] | None, list[list[str | None]], str | None]:
-    import csv
-    import io
+class FileParts(io.RawIOBase):
+    """A file of ``length`` bytes as a stream over its parts."""
 
+    def __init__(self, parts: Iterator[bytes], length: int) -> None:
+        self.parts, self.left, self.part = parts, length, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.part:
+            part = next(self.parts, None)
+            if part is None or not self.left:
+                return 0
+            self.part = memoryview(part)[: self.left]
+            self.left -= len(self.part)
+        size = min(len(buffer), len(self.part))
+        buffer[:size], self.part = self.part[:size], self.part[size:]
+        return size
+
+
+def unique_names(header: Sequence[str | None]) -> list[str]:
+    """Header names without empty and repeated ones."""
+    names: list[str] = []
+    for i, name in enumerate(header):
+        name = name or f"_c{i}"
+        while name in names:
+            name = f"{name}{i}"
+        names.append(name)
+    return names
+
+
+def _csv_records(file: io.BufferedReader, options: Mapping[str, str]) -> Iterator[tuple[list[str], list[str | None] | None]]:
     quote = options.get("quote", '"')
     escape = options.get("escape", quote)
+    encoding = options.get("encoding", options.get("charset", "utf-8")).lower()
+    text = io.TextIOWrapper(file, "utf-8-sig" if encoding in ("utf-8", "utf8") else encoding, newline="")
     csv.field_size_limit((1 << 31) - 1)  # a field may be as long as its file
-    try:
-        text = content.decode(options.get("encoding", options.get("charset", "utf-8"))).removeprefix("\ufeff")
-        rows = [r for r in csv.reader(
-            io.StringIO(text, newline=""), delimiter=options.get("sep", options.get("delimiter", ",")), quotechar=quote,
-            doublequote=escape == quote, escapechar=None if escape == quote else escape, strict=True) if r]
-    except (UnicodeDecodeError, csv.Error) as e:
-        return None, [], str(e)
-    if not rows:
-        return [], [], None
-    if options.get("header", "true").lower() == "true":
-        header, rows = rows[0], rows[1:]
-    else:
-        header = [f"_c{i}" for i in range(max(map(len, rows)))]
-    out = []
-    for r in rows:
-        vals = [(x if x != "" else None) for x in r[: len(header)]]
-        vals += [None] * (len(header) - len(vals))
-        out.append(vals)
-    return header, out, None
+    rows = filter(None, csv.reader(
+        text, delimiter=options.get("sep", options.get("delimiter", ",")), quotechar=quote,
+        doublequote=escape == quote, escapechar=None if escape == quote else escape, strict=True))
+    names: list[str] = []
+    if header := options.get("header", "true").lower() == "true":
+        names = unique_names(next(rows, []))
+        yield names, None
+    for row in rows:
+        if not header and len(row) > len(names):
+            names = [f"_c{i}" for i in range(len(row))]
+        yield names, [x or None for x in row[: len(names)]] + [None] * (len(names) - len(row))
+
+
+_BLANK = re.compile(r"[ \t\r\n]*")
+
+
+class JsonText:
+    """Reads a JSON document object by object; it holds no more text than the longest object needs."""
+
+    def __init__(self, text: io.TextIOBase) -> None:
+        self.text, self.held, self.at = text, "", 0
+        self.decoder = json.JSONDecoder(parse_float=str, parse_int=str)
+
+    def more(self) -> bool:
+        new = self.text.read(max(1 << 20, len(self.held) - self.at))
+        self.held, self.at = self.held[self.at :] + new, 0
+        return bool(new)
+
+    def sign(self) -> str:
+        """The next character that is not blank, "" at the end."""
+        while (at := _BLANK.match(self.held, self.at).end()) == len(self.held):
+            self.at = at
+            if not self.more():
+                return ""
+        self.at = at
+        return self.held[at]
+
+    def object(self) -> dict:
+        if self.sign() != "{":
+            raise ValueError("expected an object")
+        while True:
+            try:
+                found, end = self.decoder.raw_decode(self.held, self.at)
+                break
+            except json.JSONDecodeError as e:
+                # the object may go on in text not read yet
+                cut = e.pos > len(self.held) - 10 or e.msg.startswith("Unterminated string")
+                if not cut or not self.more():
+                    raise
+        if any(isinstance(v, (dict, list)) for v in found.values()):
+            inner = json.loads(self.held[self.at : end])
+            found = {k: json.dumps(inner[k], ensure_ascii=False, separators=(",", ":")) if isinstance(v, (dict, list)) else v
+                     for k, v in found.items()}
+        self.at = end
+        return found
+
+    def objects(self) -> Iterator[dict]:
+        """All objects of the one document that the text must be."""
+        if self.sign() == "[":
+            self.at += 1
+            while (sign := self.sign()) != "]":
+                yield self.object()
+                if (sign := self.sign()) == ",":
+                    self.at += 1
+                    if self.sign() == "]":
+                        raise ValueError("expected an object after the comma")
+                elif sign != "]":
+                    raise ValueError("the array doesn't end")
+            self.at += 1
+        else:
+            yield self.object()
+        if self.sign():
+            raise ValueError("text after the document")
+
+
+def _json_records(file: io.BufferedReader) -> Iterator[tuple[list[str], list[str | None]]]:
+    for found in JsonText(io.TextIOWrapper(file, "utf-8-sig", newline="")).objects():
+        yield list(found), [str(v).lower() if isinstance(v, bool) else v for v in found.values()]
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -94,8 +208,7 @@ def _number_text(v: str) -> str:
     return v
 
 
-def _xlsx_records(path: str, content: bytes, sheet: str, header: bool = True):
-    import io
+def _xlsx_records(content: bytes, sheet: str, header: bool = True) -> Iterator[tuple[list[str], list[str | None] | None]]:
     import posixpath
     import xml.etree.ElementTree as ET
     import zipfile
@@ -105,14 +218,14 @@ def _xlsx_records(path: str, content: bytes, sheet: str, header: bool = True):
         wb = ET.fromstring(zf.read("xl/workbook.xml"))
         rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     except Exception as e:  # any damage to the package makes the file unreadable
-        return None, [], f"not a workbook package: {e}"
+        raise ValueError(f"not a workbook package: {e}") from e
     targets = {r.get("Id"): r.get("Target") for r in rels}
     rid = None
     for s in wb.findall("m:sheets/m:sheet", _NS):
         if s.get("name") == sheet:
             rid = s.get(_REL)
     if rid is None:
-        return None, [], f"no sheet named {sheet!r}"
+        raise ValueError(f"no sheet named {sheet!r}")
     target = targets[rid].lstrip("/")
     part = target if target.startswith("xl/") else posixpath.normpath(posixpath.join("xl", target))
     shared: list[str] = []
@@ -142,71 +255,89 @@ def _xlsx_records(path: str, content: bytes, sheet: str, header: bool = True):
             continue
         width = max(cells) + 1
         rows.append([cells.get(i) for i in range(width)])
-    if not rows:
-        return [], [], None
-    if header:
-        names = [x if x is not None else f"_c{i}" for i, x in enumerate(rows[0])]
-        body = rows[1:]
-    else:
-        width = max(len(r) for r in rows)
-        names = [f"_c{i}" for i in range(width)]
-        body = rows
-    out = []
-    for r in body:
-        vals = r[: len(names)] + [None] * (len(names) - len(r))
-        out.append(vals)
-    return names, out, None
+    names = unique_names(rows.pop(0) if header and rows else [None] * max(map(len, rows), default=0))
+    yield names, None
+    for r in rows:
+        yield names, r[: len(names)] + [None] * (len(names) - len(r))
 
 
 def _decode(kind: str, sheet: str | None, options: Mapping[str, str]):
+    def records(file: io.BufferedReader) -> Iterator[tuple[list[str], list[str | None] | None]]:
+        if kind == "csv":
+            return _csv_records(file, options)
+        if kind == "json":
+            return _json_records(file)
+        return _xlsx_records(file.read(), sheet, options.get("header", "true").lower() == "true")
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("path", "length", "part")), strict=True))
+        for (path, length), own in groupby(parts, key=lambda r: r[:2]):
+            number, names, error = 0, [], None
+            try:
+                for names, values in records(io.BufferedReader(FileParts((r[2] for r in own), length), 1 << 20)):
+                    if values is not None:
+                        yield path, length, number, names, values, None
+                        number += 1
+            except (ValueError, csv.Error, RecursionError, SyntaxError, KeyError) as e:  # SyntaxError: damaged XML in a workbook
+                error = str(e)
+            yield path, length, -1, names, None, error
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buf: dict[str, list] = {k: [] for k in _ARROW_SCHEMA.names}
-
-        def flush():
-            batch = pa.RecordBatch.from_pydict(buf, schema=_ARROW_SCHEMA)
-            for k in buf:
-                buf[k] = []
-            return batch
-
-        for batch in batches:
-            d = batch.to_pydict()
-            for path, length, content in zip(d["path"], d["length"], d["content"]):
-                if kind == "csv":
-                    names, recs, err = _csv_records(path, content, options)
-                else:
-                    names, recs, err = _xlsx_records(path, content, sheet, options.get("header", "true").lower() == "true")
-                buf["path"].append(path); buf["length"].append(length); buf["record"].append(-1)
-                buf["names"].append(names); buf["values"].append(None); buf["error"].append(err)
-                for i, vals in enumerate(recs):
-                    buf["path"].append(path); buf["length"].append(length); buf["record"].append(i)
-                    buf["names"].append(names); buf["values"].append(vals); buf["error"].append(None)
-                    if len(buf["path"]) >= 4096:
-                        yield flush()
-            if buf["path"]:
-                yield flush()
+        rows: list[tuple] = []
+        for row in decoded(batches):
+            rows.append(row)
+            if len(rows) == 4096:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW_SCHEMA.types)], schema=_ARROW_SCHEMA)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW_SCHEMA.types)], schema=_ARROW_SCHEMA)
 
     return run
 
 
 def decode_files(files: DataFrame, kind: str, sheet: str | None = None,
                  options: Mapping[str, str] | None = None) -> DataFrame:
-    """Decode CSV or XLSX files into one row per record plus one status row per file.
+    """Decode CSV, JSON or XLSX files into one row per record plus one status row per file.
 
-    Status rows have ``record = -1``, the file's header in ``names`` and an
-    ``error`` when the file cannot be parsed.
+    Status rows have ``record = -1``, the file's last header in ``names`` and an ``error``
+    when the file cannot be read; then its records don't count either (see :func:`readable`).
     """
     # Ship this module's code with the task, so executors need not have the package installed.
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    ranked = files.select("path", F.col("length").cast("long").alias("length"), "content")
-    return ranked.mapInArrow(_decode(kind, sheet, dict(options or {})), RECORD_SCHEMA)
+    if "content" in files.columns:
+        parts = files.select("path", F.octet_length("content").cast("long").alias("length"), F.col("content").alias("part"))
+    else:
+        parts = (files.select("path", "length", "block", "place", "part").repartition("path")
+                 .sortWithinPartitions("path", "block", "place"))
+    return parts.select("path", "length", "part").mapInArrow(_decode(kind, sheet, dict(options or {})), RECORD_SCHEMA)
+
+
+def decode_once(files: DataFrame, kind: str, sheet: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
+    """:func:`decode_files`, stored, so that columns, rows and faults come from one pass over the files."""
+    spark, folder = files.sparkSession, run_folder(files.sparkSession, "decoded")
+    decode_files(files, kind, sheet, options).write.parquet(folder)
+    return spark.read.schema(RECORD_SCHEMA).parquet(folder)
+
+
+def unreadable(decoded: DataFrame, kind: str) -> DataFrame:
+    """(path, format, length) of the files that couldn't be read."""
+    return decoded.filter("record = -1 AND error IS NOT NULL").select("path", F.lit(kind).alias("format"), "length")
+
+
+def readable(decoded: DataFrame) -> DataFrame:
+    """What was decoded from files that are readable to their end."""
+    bad = broadcast_if_bounded(decoded.filter("record = -1 AND error IS NOT NULL").select("path"))
+    return decoded.join(bad, "path", "left_anti")
 
 
 _TEXT_TYPES = ("int", "bigint", "double", "boolean")
+#: JSON numbers are never narrower than these, and its fields have no order of their own.
+_JSON_TYPES = _TEXT_TYPES[1:]
 
 
-def _columns_and_types(records: DataFrame, infer_types: bool) -> list[tuple[str, str]]:
+def _columns_and_types(records: DataFrame, infer_types: bool, candidates: Sequence[str] = _TEXT_TYPES) -> list[tuple[str, str]]:
     """Header names in first-seen order (by file path, then position) with their types.
 
     One aggregate over every (name, value) pair finds both: where each name
@@ -221,36 +352,36 @@ def _columns_and_types(records: DataFrame, infer_types: bool) -> list[tuple[str,
                          F.when(F.col("record") >= 0, F.col("vals")[F.col("pos")]).alias("v"))
     nn = F.col("v").isNotNull()
     aggs = [F.min(F.struct("path", "pos")).alias("at"), F.sum(F.when(nn, 1).otherwise(0)).alias("n")]
-    for t in _TEXT_TYPES:
+    for t in candidates:
         aggs.append(F.sum(F.when(nn & F.col("v").try_cast(t).isNull(), 1).otherwise(0)).alias(t))
     rows = cells.groupBy("name").agg(*aggs).orderBy("at").collect()
     out = []
     for r in rows:
         t = "string"
         if infer_types and r["n"]:
-            t = next((c for c in _TEXT_TYPES if r[c] == 0), "string")
+            t = next((c for c in candidates if r[c] == 0), "string")
         out.append((r["name"], t))
     return out
 
 
-def records_frame(records: DataFrame, infer_types: bool = True, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Turn decoded records into a table: one column per header name seen.
+def records_frame(decoded: DataFrame, infer_types: bool = True, types: Mapping[str, str] | None = None,
+                  json_fields: bool = False) -> DataFrame:
+    """Turn decoded files into a table: one column per header name seen.
 
-    A file lacking a column gives NULL for its records. Column order is
-    first-seen order. With ``infer_types`` text is cast to the narrowest type
+    A file lacking a column gives NULL for its records. Columns are in first-seen order,
+    those of JSON files (``json_fields``) by name. With ``infer_types`` text is cast to the narrowest type
     that holds every value of the column, else all columns stay text; ``types``
-    declares columns whose type must not depend on the data. The
-    files are decoded twice: once for names and types, once for the rows.
+    declares columns whose type must not depend on the data.
     """
-    columns = _columns_and_types(records.filter(F.col("error").isNull()), infer_types)
+    decoded = readable(decoded)
+    columns = _columns_and_types(decoded, infer_types, _JSON_TYPES if json_fields else _TEXT_TYPES)
     m = F.map_from_arrays("names", "values")
-    body = records.filter(F.col("record") >= 0)
     cols = []
-    for n, t in columns:
+    for n, t in sorted(columns) if json_fields else columns:
         t = (types or {}).get(n, t)
         v = m.getItem(n)
         cols.append((v if t == "string" else v.try_cast(t)).alias(n))
-    return body.select(*cols)
+    return decoded.filter(F.col("record") >= 0).select(*cols)
 
 
 # ---------------------------------------------------------------------------
@@ -266,7 +397,7 @@ def read_landed_csv(files: DataFrame, infer_types: bool = True, types: Mapping[s
     reader; by default files have a header row and double embedded quotes. Records
     with only empty fields are kept; a malformed file gives no rows (see :func:`corrupt_files`).
     """
-    return records_frame(decode_files(landed(files, ".csv"), "csv", options=options), infer_types, types)
+    return records_frame(decode_once(landed(files, ".csv"), "csv", options=options), infer_types, types)
 
 
 def read_landed_excel(files: DataFrame, sheet: str = "Worksheet", infer_types: bool = False,
@@ -276,53 +407,27 @@ def read_landed_excel(files: DataFrame, sheet: str = "Worksheet", infer_types: b
     Numeric cells give their number without a trailing ``.0``; missing cells
     give NULL. Workbooks without the sheet give no rows (see :func:`corrupt_files`).
     """
-    return records_frame(decode_files(landed(files, ".xlsx"), "xlsx", sheet, options), infer_types)
-
-
-def json_objects(files: DataFrame) -> DataFrame:
-    """The objects of each JSON file as (path, length, objects array<map<string, string>>), NULL for invalid files.
-
-    A file holding a single object counts as an array of one. Values keep their text as written.
-    """
-    text = F.col("content").cast("string")
-    many, one = F.from_json(text, "array<map<string,string>>"), F.from_json(text, "map<string,string>")
-    return files.select("path", "length", F.coalesce(many, F.when(one.isNotNull(), F.array(one))).alias("objects"))
-
-
-def json_columns(objects: DataFrame, types: Mapping[str, str]) -> list[tuple[str, str]]:
-    """Field names over all objects, sorted, with declared types or else the narrowest that holds every value."""
-    values = objects.select(F.explode("objects").alias("o")).select(F.explode("o").alias("name", "v"))
-    candidates = ("bigint", "double", "boolean")
-    rows = values.groupBy("name").agg(F.count("v").alias("n"), *(F.count(F.col("v").try_cast(t)).alias(t) for t in candidates))
-    return [(r["name"], types.get(r["name"]) or next((t for t in candidates if r["n"] and r[t] == r["n"]), "string"))
-            for r in sorted(rows.collect(), key=lambda r: r["name"])]
+    return records_frame(decode_once(landed(files, ".xlsx"), "xlsx", sheet, options), infer_types)
 
 
 def read_landed_json(files: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
-    """All objects of the multi-line JSON files in ``files``, one row each, whatever the files' size.
+    """All objects of the JSON files in ``files``, one row each.
 
     ``types`` declares columns whose type must not depend on which files arrived; others
     take the narrowest type that holds all their values. Text columns keep numbers as
-    written (``0.0``, ``20%``). Files that are not valid JSON give no rows; a field absent
+    written (``0.0``, ``20%``). Files that are not one valid JSON document give no rows; a field absent
     from an object is NULL.
     """
-    objects = json_objects(landed(files, ".json"))
-    columns = json_columns(objects, types or {})
-    rows = objects.select(F.explode("objects").alias("o"))
-    return rows.select(*(F.col("o")[n].try_cast(t).alias(n) for n, t in columns))
+    return records_frame(decode_once(landed(files, ".json"), "json"), True, types, json_fields=True)
 
 
 def corrupt_files(files: DataFrame, sheet: str = "Worksheet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Landed files that cannot be parsed in the format their suffix names.
 
-    The readers' own parsers decide: ``.json`` must be one document of objects, ``.csv``
+    The readers' own decoders decide: ``.json`` must be one document of objects, ``.csv``
     well quoted text in its encoding, ``.xlsx`` a workbook package containing ``sheet``.
     ``options`` are those of the CSV reader. Returns (path, format, length).
     """
-    bad = (json_objects(landed(files, ".json")).filter(F.col("objects").isNull())
-           .select("path", F.lit("json").alias("format"), "length"))
-    for kind in ("csv", "xlsx"):
-        status = decode_files(landed(files, f".{kind}"), kind, sheet, options if kind == "csv" else None)
-        bad = bad.unionByName(status.filter((F.col("record") == -1) & F.col("error").isNotNull())
-                              .select("path", F.lit(kind).alias("format"), "length"))
-    return bad
+    found = [unreadable(decode_files(landed(files, f".{kind}"), kind, sheet, options if kind == "csv" else None), kind)
+             for kind in ("json", "csv", "xlsx")]
+    return found[0].unionByName(found[1]).unionByName(found[2])

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import WriteSpec
@@ -50,12 +50,13 @@ def read_table_name(spark: SparkSession, name: str) -> DataFrame:
 # Versioned table folders.
 #
 # A stored table at ``location`` is a set of version folders
-# ``{location}/v-<id>`` plus numbered one-line pointer files
-# ``{location}/_CURRENT-<n>``; the highest number names the live version. A write fills a new version folder completely and only
-# then rewrites the pointer, so readers see either the old or the new table,
+# ``{location}/v-<id>`` plus numbered pointer files ``{location}/_CURRENT-<n>``;
+# the highest number names the live version. A write fills a new version folder completely and only
+# then adds the pointer, so readers see either the old or the new table,
 # never a half-written or empty one, and a stopped write leaves the previous
 # table live. Old versions are kept for rollback; the library never deletes a
-# table's files.
+# table's files. A pointer may name several folders, one a line: those of rows that
+# were appended or replaced apart from the rest, which stays as it is.
 # ---------------------------------------------------------------------------
 
 POINTER = "_CURRENT"
@@ -76,28 +77,33 @@ def _pointers(spark: SparkSession, location: str) -> list[str]:
     return sorted(n for n in names if n.startswith(POINTER + "-"))
 
 
-def current_version(spark: SparkSession, location: str) -> str | None:
-    """The live version folder of the table at ``location``, or None if there is no table.
+def current_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders that hold the live rows of the table at ``location``; none if there is no table.
 
-    The live version is named by the newest pointer file. Errors while
+    They are named by the newest pointer file. Errors while
     checking (permissions, unreachable storage) propagate: an unreadable
     location is never mistaken for a missing table.
     """
     pointers = _pointers(spark, location)
     if not pointers:
-        return None
+        return []
     fs, pointer = hadoop_fs(spark, f"{location.rstrip('/')}/{pointers[-1]}")
     stream = fs.open(pointer)
     try:
-        jio = spark.sparkContext._jvm.java.io
-        name = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine()
+        names = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
     finally:
         stream.close()
-    return f"{location.rstrip('/')}/{name.strip()}"
+    return [f"{location.rstrip('/')}/{name}" for name in names]
 
 
-def _set_current(spark: SparkSession, location: str, version: str) -> None:
-    """Publish ``version`` by adding the next pointer file (written aside, then renamed)."""
+def current_version(spark: SparkSession, location: str) -> str | None:
+    """The live version folder of a table that is written as a whole, or None if there is no table."""
+    folders = current_folders(spark, location)
+    return folders[0] if folders else None
+
+
+def _set_current(spark: SparkSession, location: str, *folders: str) -> None:
+    """Publish ``folders`` by adding the next pointer file (written aside, then renamed)."""
     jvm = spark.sparkContext._jvm
     pointers = _pointers(spark, location)
     seq = int(pointers[-1].rsplit("-", 1)[1]) + 1 if pointers else 1
@@ -105,7 +111,7 @@ def _set_current(spark: SparkSession, location: str, version: str) -> None:
     tmp = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/.pending-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray("\n".join(f.removeprefix(location.rstrip("/") + "/") for f in folders).encode("utf-8")))
     finally:
         out.close()
     if not fs.rename(tmp, pointer):
@@ -117,11 +123,14 @@ def table_exists(spark: SparkSession, location: str) -> bool:
 
 
 def read_current(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame | None:
-    """Read the live version of the table at ``location``; None when there is none."""
-    v = current_version(spark, location)
-    if v is None:
+    """Read the live rows of the table at ``location``; None when there is none."""
+    folders = current_folders(spark, location)
+    if not folders:
         return None
-    return spark.read.format(fmt).option("basePath", v).load(v)
+    if len(folders) == 1:
+        return spark.read.format(fmt).option("basePath", folders[0]).load(folders[0])
+    # appended rows may bring columns of their own; buckets all have the same
+    return spark.read.format(fmt).option("mergeSchema", str(f"/{BUCKET}=" not in folders[0])).load(folders)
 
 
 def table_is_nonempty(spark: SparkSession, location: str, fmt: str = "parquet") -> bool:
@@ -157,6 +166,30 @@ def replace_table(
     return target
 
 
+def append_folder(df: DataFrame, location: str, part: str, fmt: str = "parquet", **beside: DataFrame) -> None:
+    """Add the rows of ``df`` to the table at ``location`` without touching those it has.
+
+    They go into a folder ``part`` of their own version folder; the tables ``beside`` them
+    become visible at the same moment, but are no rows of the table.
+    """
+    spark, version = df.sparkSession, f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    for name, rows in {**beside, part: df}.items():
+        rows.write.mode("errorifexists").format(fmt).save(f"{version}/{name}")
+    _set_current(spark, location, *current_folders(spark, location), f"{version}/{part}")
+
+
+def register_folders(spark: SparkSession, table_name: str, location: str, fmt: str = "parquet") -> None:
+    """Make ``table_name`` a view of the live rows of a table with several folders."""
+    ensure_database(spark, table_name)
+    columns = read_current(spark, location, fmt).columns
+    parts = []
+    for folder in current_folders(spark, location):
+        own = set(spark.read.format(fmt).load(folder).columns)
+        parts.append(f"SELECT {', '.join(f'`{c}`' if c in own else f'NULL AS `{c}`' for c in columns)} FROM {fmt}.`{folder}`")
+    unregister(spark, table_name)
+    spark.sql(f"CREATE VIEW {table_name} AS " + " UNION ALL ".join(parts))
+
+
 def ensure_database(spark: SparkSession, table_name: str) -> None:
     """Create the database of ``db.table`` if missing, placed under the shared storage root."""
     if "." not in table_name:
@@ -188,11 +221,18 @@ def read_current_part(spark: SparkSession, location: str, name: str, fmt: str =
     return None if v is None else spark.read.format(fmt).load(f"{v}/{name}")
 
 
+def unregister(spark: SparkSession, table_name: str) -> None:
+    """Free the catalog name ``db.table``, whether a table or a view has it; stored rows stay."""
+    if spark.catalog.tableExists(table_name):
+        kind = "VIEW" if spark.catalog.getTable(table_name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {table_name}")
+
+
 def register_table(spark: SparkSession, table_name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> None:
     """Point the catalog name ``db.table`` at ``path`` (an external table)."""
     ensure_database(spark, table_name)
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    unregister(spark, table_name)
     spark.catalog.createTable(table_name, path=path, source=fmt)
     if partitioned:
         spark.catalog.recoverPartitions(table_name)
@@ -269,3 +309,33 @@ def upsert_table(
         merged = upsert(target, source, keys)
         out = merged.repartitionByRange(files_for(merged, bytes_per_file), *keys).sortWithinPartitions(*keys)
     return replace_table(out, location, fmt=fmt, table_name=table_name)
+
+
+# ---------------------------------------------------------------------------
+# Fact tables in buckets: rows lie in folders by a hash of their key.
+# ---------------------------------------------------------------------------
+
+BUCKET = "bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row, such as ``3-of-64``."""
+    return F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
+
+
+def stored_buckets(spark: SparkSession, location: str) -> dict[str, str]:
+    """The folder of every bucket of the table at ``location``; none if it isn't stored in buckets."""
+    return {f.rsplit("=", 1)[1]: f for f in current_folders(spark, location) if f"/{BUCKET}=" in f}
+
+
+def replace_buckets(df: DataFrame, location: str, keys: Sequence[str], buckets: int, fmt: str = "parquet") -> None:
+    """Replace the buckets that ``df`` has rows for; the files of all others stay as they are."""
+    spark, version = df.sparkSession, f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    (df.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET)
+       .write.mode("errorifexists").format(fmt).partitionBy(BUCKET).save(version))
+    fs, base = hadoop_fs(spark, version)
+    new = {n.split("=", 1)[1]: f"{version}/{n}" for st in fs.listStatus(base) if (n := st.getPath().getName()).startswith(f"{BUCKET}=")}
+    if all_ := {**stored_buckets(spark, location), **new}:
+        _set_current(spark, location, *all_.values())
+    else:
+        replace_table(df, location, fmt=fmt)  # no row yet, but a table with columns

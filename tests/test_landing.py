@@ -1,4 +1,5 @@
 import io
+import json
 import zipfile
 from dataclasses import replace
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from strata.config import SourceSpec, WriteSpec
 from strata.plans.pipeline import load_bronze
 from strata.sources.files import read_source
-from strata.sources.landing import corrupt_files, read_landed_csv, read_landed_excel, read_landed_json
+from strata.session import run_folder
+from strata.sources.landing import corrupt_files, folder_files, read_landed_csv, read_landed_excel, read_landed_json
+from strata.sources.tables import read_current
 
 LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -145,8 +148,68 @@ def test_json_file_above_128_mib(spark):
 def test_sources_obey_options_and_append(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("A|B\n1|x\n")
-    spec = SourceSpec("s", "csv", str(tmp_path / "in"), WriteSpec("", str(tmp_path / "out"), "append"), {"sep": "|"}, ("A", "B"))
+    spec = SourceSpec("s", "csv", str(tmp_path / "in"), WriteSpec("", str(tmp_path / "out"), "append"), {"SEP": "|"}, ("A", "B"))
     load_bronze(spark, spec)
-    assert [tuple(r) for r in load_bronze(spark, spec).collect()] == [("1", "x"), ("1", "x")]
-    with pytest.raises(ValueError, match="not supported"):
-        read_source(spark, replace(spec, options={"comment": "#"}))
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "out").rglob("*.parquet")}
+    assert [tuple(r) for r in load_bronze(spark, spec).collect()] == [("1", "x")], "a rerun adds nothing"
+    (tmp_path / "in" / "b.csv").write_text("B|C\ny|9\n")
+    assert {tuple(r) for r in load_bronze(spark, spec).collect()} == {("1", "x", None), (None, "y", None)}
+    assert all(f.stat().st_mtime_ns == t for f, t in before.items()), "earlier rows aren't written again"
+
+
+def test_append_registers_all_rows_and_lists_unreadable_files(spark):
+    folder = run_folder(spark, "t-append")
+    spec = SourceSpec("s", "json", "n", WriteSpec("strata_append.lines", f"{folder}/lines", "append"), {}, ("A",), types={"A": "bigint"})
+    for night, items in enumerate([[("n/a.json", b'[{"A": 1}]'), ("n/bad.json", b"[")], [("n/b.json", b'{"A": 2}'), ("n/worse.json", b"{")]]):
+        table = load_bronze(spark, spec, _files(spark, items))
+        assert table.count() == spark.table("strata_append.lines").count() == night + 1
+    rejected = read_current(spark, f"{folder}/lines_rejected_files")
+    assert {r.path for r in rejected.collect()} == {"n/bad.json", "n/worse.json"}
+
+
+def test_only_one_json_document_in_a_file(spark):
+    good = {"a": b'[{"a": 1}, {"a": 2}]', "bom": b'\xef\xbb\xbf[{"a": 3}]', "one": b' {"a": {"b": [1.50, "x"]}} \n', "none": b"[]"}
+    bad = {"lines": b'{"a": 1}\n{"a": 2}\n', "two": b'[{"a":1}] [{"a":2}', "text": b'[{"a": 1}] x', "comma": b'[{"a": 1},]',
+           "empty": b"", "number": b"3", "cut": b'[{"a": 1}', "latin": b'[{"a": "\xe9"}]'}
+    files = _files(spark, [(f"{n}.json", c) for n, c in {**good, **bad}.items()])
+    assert {r.path[:-5] for r in corrupt_files(files).collect()} == set(bad)
+    assert sorted(r.a for r in read_landed_json(files).collect()) == ["1", "2", "3", '{"b":[1.5,"x"]}']
+
+
+def test_headers_with_repeated_and_empty_names(spark):
+    files = _files(spark, [("p/a.csv", b"x,y,,\n1,2,3,4\n"), ("p/b.csv", b"x,x\n5,6\n"), ("p/c.csv", b"y\n7\n")])
+    rows = read_landed_csv(files)
+    assert rows.columns == ["x", "y", "_c2", "_c3", "x1"]
+    assert {tuple(r) for r in rows.collect()} == {(1, 2, 3, 4, None), (5, None, None, None, 6), (None, 7, None, None, None)}
+    book = _xlsx({"Worksheet": [["a", "a", None, "b"], ["1", "2", "3", "4"]]})
+    assert [tuple(r) for r in read_landed_excel(_files(spark, [("a.xlsx", book)])).collect()] == [("1", "2", "3", "4")]
+
+
+def test_files_of_a_folder_are_read_in_parts(spark, tmp_path):
+    """Many parts and splits, one file without any line end, one cut off."""
+    items = [{"n": i, "t": "}{ \n" * (i % 5)} for i in range(5000)]
+    (tmp_path / "one.json").write_text(json.dumps(items))
+    (tmp_path / "two.json").write_text(json.dumps(items, indent=1))
+    (tmp_path / "cut.json").write_text(json.dumps(items)[:-1])
+    (tmp_path / "a.csv").write_text("n,t\n" + "".join(f'{i},"line\n{i}"\n' for i in range(5000)))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_landed_json(folder_files(spark, str(tmp_path), "json"))
+        assert rows.groupBy("n", "t").count().filter("count = 2").count() == 5000
+        assert [r.path.rsplit("/", 1)[1] for r in corrupt_files(folder_files(spark, str(tmp_path), "json")).collect()] == ["cut.json"]
+        table = read_landed_csv(folder_files(spark, str(tmp_path), "csv"))
+        assert table.count() == table.filter("t = concat('line\\n', n)").count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_sources_as_configured_elsewhere(spark):
+    """Option names in any case, Python's True, and the Excel connector's format name."""
+    write = {"mode": "overwrite", "format": "parquet", "table_name": "", "external_location": run_folder(spark, "t-config")}
+    sources = [SourceSpec.from_dict({"name": n, "format": f, "filename": "raw", "bronze_write": write, "options": o}) for n, f, o in (
+        ("Products", "csv", {"header": "True", "inferSchema": "True", "quote": '"', "escape": '"'}),
+        ("Orders", "json", {"multiline": "True", "inferSchema": "True"}),
+        ("Customer", "com.crealytics.spark.excel", {"header": "True", "inferSchema": "True", "dataAddress": "Worksheet"}))]
+    files = _files(spark, [("raw/a.csv", b"n\n1\n"), ("raw/a.json", b'[{"n": 1}]'), ("raw/a.xlsx", _xlsx({"Worksheet": [["n"], ["1"]]}))])
+    assert [[str(r.n) for r in read_source(spark, s, files).collect()] for s in sources] == [["1"]] * 3

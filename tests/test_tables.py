@@ -139,3 +139,25 @@ def test_rebuild_replaces_only_years_in_the_new_rows(spark):
     rebuild_year_partitions(new, loc)
     got = sorted(((r.id, r.Order_year) for r in read_current(spark, loc).collect()), key=str)
     assert got == sorted([(1, 2020), (4, 2022), (10, 2021), (12, 2021), (11, None)], key=str)
+
+
+def test_only_buckets_with_changed_lines_are_written_again(spark):
+    from strata.sources.tables import stored_buckets
+    from strata.streaming.orders import upsert_latest
+
+    location = run_folder(spark, "t-buckets")
+    lines = lambda rows: spark.createDataFrame(rows, "row_id long, profit double, day string").selectExpr(
+        "row_id", "profit", "cast(day as timestamp_ntz) as landed_at")
+    first = lines([(i, 1.0, "2024-01-01") for i in range(200)] + [(None, 1.0, "2024-01-01")])
+    assert upsert_latest(spark, first, location, buckets=16).count() == 200
+    before = stored_buckets(spark, location)
+    later = lines([(5, 2.0, "2024-01-02"), (6, 9.0, "2023-12-31"), (999, 3.0, "2024-01-02")])
+    rows = {r.row_id: r.profit for r in upsert_latest(spark, later, location).collect()}
+    assert rows == {i: 1.0 for i in range(200)} | {5: 2.0, 999: 3.0}
+    after = stored_buckets(spark, location)
+    assert len(before) == 16 and 1 <= sum(after[b] != before[b] for b in after) <= 2
+    assert upsert_latest(spark, later, location).count() == 201
+    assert stored_buckets(spark, location) == after, "a repeated delivery writes nothing"
+    none = run_folder(spark, "t-buckets")
+    assert upsert_latest(spark, lines([]), none).count() == 0
+    assert upsert_latest(spark, later, none).count() == 3
