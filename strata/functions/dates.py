@@ -100,3 +100,13 @@ def ambiguous_day_month(col: Column | str) -> Column:
     pat = r"^(\d{1,2})([/.])(\d{1,2})\2\d{4}$"
     a, b = _num(c, pat, 1), _num(c, pat, 3)
     return F.coalesce(c.rlike(pat) & (a <= 12) & (b <= 12), F.lit(False))
+
+
+def reads_day_first(col: Column | str) -> Column:
+    """Whether a numeric date with the year last can only be read day first (true) or month first (false).
+
+    NULL for dates that fit both ways, other layouts and unreadable text.
+    """
+    t = _clean(col)
+    a, b = _num(t, _XYY, 1) > 12, _num(t, _XYY, 2) > 12
+    return F.when(t.rlike(_XYY) & (a != b) & parse_mixed_date(col).isNotNull(), a)

@@ -67,12 +67,20 @@ def cleanse_products(bronze: DataFrame, rules: RuleSet | None = None) -> DataFra
     return cleanse(project(bronze, SILVER_PRODUCT_COLUMNS), rules or SHIPPED_RULES["products"])
 
 
+def distinct_orders(bronze: DataFrame, rules: RuleSet | None = None) -> DataFrame:
+    """Orders with a non-empty ID, one row per Order_ID, dates as typed.
+
+    The row that stays of an order also stays among the rows that stay of any parts of the table.
+    """
+    return cleanse(project(bronze, SILVER_ORDER_COLUMNS), rules or SHIPPED_RULES["orders"])
+
+
 def cleanse_orders(bronze: DataFrame, rules: RuleSet | None = None, day_first: bool = False) -> DataFrame:
     """Orders with a non-empty ID, one row per Order_ID, then dates parsed.
 
     Dedup compares the raw date text; only the survivors are parsed.
     """
-    out = cleanse(project(bronze, SILVER_ORDER_COLUMNS), rules or SHIPPED_RULES["orders"])
+    out = distinct_orders(bronze, rules)
     return out.withColumn("Order_Date", parse_mixed_date("Order_Date", day_first=day_first))
 
 

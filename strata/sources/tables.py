@@ -199,26 +199,25 @@ def ensure_database(spark: SparkSession, table_name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{storage_root(spark)}/catalog/{db}.db'")
 
 
-def replace_tables(location: str, frames: dict[str, DataFrame], fmt: str = "parquet") -> str:
+def replace_tables(location: str, frames: dict[str, DataFrame], fmt: str = "parquet") -> None:
     """Write several tables into one new version at ``location`` and publish them together.
 
     Either all of them become live or none does, which keeps related tables
-    (such as a state table and totals derived from it) consistent across a stop.
+    (such as a state table and totals derived from it) consistent across a stop. Tables at
+    ``location`` that ``frames`` lacks stay as they are.
     """
-    first = next(iter(frames.values()))
-    spark = first.sparkSession
-    version = f"v-{uuid.uuid4().hex}"
-    target = f"{location.rstrip('/')}/{version}"
+    spark = next(iter(frames.values())).sparkSession
+    target = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
     for name, df in frames.items():
         df.write.mode("errorifexists").format(fmt).save(f"{target}/{name}")
-    _set_current(spark, location, version)
-    return target
+    kept = [f for f in current_folders(spark, location) if f.rsplit("/", 1)[1] not in frames]
+    _set_current(spark, location, *kept, *(f"{target}/{name}" for name in frames))
 
 
 def read_current_part(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame | None:
-    """One table of a version written by :func:`replace_tables`; None when there is none."""
-    v = current_version(spark, location)
-    return None if v is None else spark.read.format(fmt).load(f"{v}/{name}")
+    """One table written by :func:`replace_tables`; None when there is none."""
+    found = [f for f in current_folders(spark, location) if f.endswith(f"/{name}")]
+    return spark.read.format(fmt).load(found[0]) if found else None
 
 
 def unregister(spark: SparkSession, table_name: str) -> None:
