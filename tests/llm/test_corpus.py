@@ -122,7 +122,7 @@ def test_fingerprints_merge_and_estimate(spark, odd):
     assert after == {i: i - 1 or 9 for i in range(1, 10)}
 
 
-def test_probabilities_of_all_next_words_sum_to_one(spark, odd):
+def test_seen_words_are_likelier_than_unseen_ones(spark, odd):
     learn = [(i, " ".join(WORDS[(i * k) % 9] for k in range(1, 30)), True) for i in range(40)]
     ask = [(100 + i, w, False) for i, w in enumerate([*WORDS[:9], "unseen", ""])]
     rows = language_model.score_documents(spark.createDataFrame(learn + ask, "doc_id long, text string, t boolean"), F.col("t")).collect()
