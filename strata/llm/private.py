@@ -6,6 +6,8 @@ patterns linear on long runs of digits or letters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ CONTEXT = {
     "phone": "(?i)phone|tel|call|mobile|fax", "iban": "(?i)iban|account|bank",
 }
 CONTEXT_CHARS = 40
+#: Characters in the pages in which context is looked up, and numbers that are added up in one go.
+PAGE_CHARS, BLOCK = 1000, 64
 #: Score without context words: how much the pattern and its checksum prove by themselves.
 CERTAINTY = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9}
 
@@ -74,25 +78,46 @@ def confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value often but computes it once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each number, the sum of all before it.
+
+    Sums are built block by block, since adding to an array copies it.
+    """
+    running = lambda own: F.slice(F.aggregate(own, F.array(F.lit(0)), lambda a, n: F.concat(
+        a, F.array(F.element_at(a, -1) + n))), F.lit(1), F.size(own))
+    total = lambda own: F.aggregate(own, F.lit(0), lambda a, n: a + n)
+    blocks = lambda all_: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK).cast("int")),
+                                      lambda b: F.slice(all_, b * BLOCK + 1, F.lit(BLOCK)))
+    return bound(numbers, lambda all_: bound(blocks(all_), lambda parts: F.flatten(F.zip_with(
+        parts, running(F.transform(parts, total)), lambda part, start: F.transform(running(part), lambda n: n + start)))))
+
+
 def spans_of(kind: str, text: Column) -> Column:
     """Confirmed spans of one kind, in order: code points, `last` exclusive."""
     pattern, hint = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    place = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.struct(
-        m.alias("match"), F.length(gap).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<match:string,first:int,last:int>>").alias("out"))
-    placed = F.aggregate(place, start, lambda a, m: F.struct(
-        (a["at"] + m["gap"] + F.length(m["match"])).alias("at"),
-        F.when(confirmed(kind, m["match"]), F.concat(a["out"], F.array(F.struct(
-            m["match"].alias("match"), (a["at"] + m["gap"]).alias("first"),
-            (a["at"] + m["gap"] + F.length(m["match"])).alias("last"))))).otherwise(a["out"]).alias("out")),
-        lambda a: a["out"])
-    before = lambda m: F.substring(text, F.greatest(m["first"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                   F.least(m["first"], F.lit(CONTEXT_CHARS)))
-    scored = F.transform(placed, lambda m: F.struct(
+    steps = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda m, gap: F.struct(
+        m.alias("match"), F.length(gap).alias("gap"), F.length(m).alias("length")))
+    placed = bound(steps, lambda all_: F.zip_with(
+        all_, sums_before(F.transform(all_, lambda m: m["gap"] + m["length"])), lambda m, start: F.struct(
+            m["match"].alias("match"), (start + m["gap"]).alias("first"), (start + m["gap"] + m["length"]).alias("last"))))
+    good = F.filter(placed, lambda m: confirmed(kind, m["match"]))
+
+    def before(pages: Column, first: Column) -> Column:
+        start = F.greatest(first - CONTEXT_CHARS, F.lit(0))
+        page = F.floor(start / PAGE_CHARS).cast("int")
+        two = F.concat(F.get(pages, page), F.coalesce(F.get(pages, page + 1), F.lit("")))
+        return F.substring(two, start % PAGE_CHARS + 1, first - start)
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}"), F.lit(0))
+    scored = bound(pages, lambda all_: F.transform(good, lambda m: F.struct(
         F.lit(kind).alias("kind"), m["first"].alias("first"), m["last"].alias("last"),
-        F.when(before(m).rlike(CONTEXT[kind]), (1 + CERTAINTY[kind]) / 2).otherwise(CERTAINTY[kind]).alias("score")))
+        F.when(before(all_, m["first"]).rlike(CONTEXT[kind]), (1 + CERTAINTY[kind]) / 2).otherwise(CERTAINTY[kind]).alias("score"))))
     return F.when(text.rlike(hint), scored).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
