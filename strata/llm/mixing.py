@@ -22,6 +22,14 @@ RATE_UNIT = 1 << 20
 #: Shares of a group's words by which its longest, its middle and its short documents are told apart.
 LEVELS = (0.5, 0.875)
 
+#: How far the words of a length class may miss their target, as a share, for each unit of its tilt.
+SOFTNESS = 0.001
+
+
+def length_class(size: str) -> Column:
+    """Documents whose sizes lie between two powers of two."""
+    return F.floor(F.log2(F.col(size) + 1)).cast("int")
+
 
 def word_count(text: str) -> Column:
     """Words between white space; none in NULL."""
@@ -36,47 +44,58 @@ def with_group_values(rows: DataFrame, column: str, values: dict, name: str) ->
     return rows.join(F.broadcast(table), F.col(column).eqNullSafe(F.col("__key")), "left").drop("__key")
 
 
-def tilted_rates(rows: DataFrame, targets: dict[str, dict], size: str = "size", tolerance: float = 1e-9,
-                 steps: int = 200) -> DataFrame:
+def tilted_rates(rows: DataFrame, targets: dict[str, dict], size: str = "size", soft: dict[str, float] | None = None,
+                 most: float = 2.0, tolerance: float = 1e-5, steps: int = 100) -> DataFrame:
     """Rows with `rate`, how often each is to be taken so that groups reach their target sizes.
 
     targets: for each grouping column, the target size of each of its values;
     values without a target are dropped (rate 0). Several columns must agree in
-    their total. The driver holds one number for each group, never a document.
+    their total. No rate is above `most`. Columns may ask for what can't be had at
+    once: those in `soft` then give way, by about their number as a share of the target.
+    The driver holds one number for each group, never a document.
     """
     cells = stored(rows.groupBy(*targets).agg(F.sum(size).cast("double").alias("mass")), "cells")
     wanted = [(c, v, float(t)) for c, of in targets.items() for v, t in of.items() if t > 0]
     at = {(c, v): i for i, (c, v, _) in enumerate(wanted)}
     goal = np.array([t for *_, t in wanted])
-    tilt = np.zeros(len(wanted))
+    give = np.array([(soft or {}).get(c, 0.0) * t for c, _, t in wanted])
+    highest = float(np.log(most))
 
-    def rated(frame: DataFrame) -> DataFrame:
+    def rated(frame: DataFrame, tilt: np.ndarray) -> DataFrame:
         exponent = F.lit(0.0)
         for c in targets:
             frame = with_group_values(frame, c, {v: tilt[i] for (k, v), i in at.items() if k == c}, f"__{c}")
             exponent = exponent + F.col(f"__{c}")
-        return (frame.withColumn("rate", F.coalesce(F.exp(exponent), F.lit(0.0)))
+        return (frame.withColumn("tilt", exponent)
+                .withColumn("rate", F.when(exponent.isNull(), 0.0).otherwise(F.exp(F.least(exponent, F.lit(highest)))))
                 .drop(*(f"__{c}" for c in targets)))
 
+    best, step, lowest = np.zeros(len(wanted)), np.zeros(len(wanted)), np.inf
     for _ in range(steps):
-        total, bend = np.zeros(len(wanted)), np.zeros((len(wanted), len(wanted)))
-        sums = rated(cells).groupBy(*targets).agg(F.sum(F.col("mass") * F.col("rate")).alias("mass"))
-        for row in sums.filter("mass > 0").collect():
+        tilt = best + step
+        total, bend = give * tilt, np.diag(give)
+        dual = give @ tilt**2 / 2 - goal @ tilt
+        taken = F.col("mass") * F.col("rate")
+        sums = rated(cells, tilt).filter("mass > 0 AND tilt IS NOT NULL").groupBy(*targets).agg(
+            F.sum(taken).alias("taken"), F.sum(F.when(F.col("tilt") < highest, taken).otherwise(0.0)).alias("free"),
+            F.sum(taken * (1 + F.greatest(F.col("tilt") - highest, F.lit(0.0)))).alias("dual"))
+        for row in sums.collect():
             own = [at[c, row[c]] for c in targets]
-            total[own] += row["mass"]
-            bend[np.ix_(own, own)] += row["mass"]
-        off = goal - total
-        reachable = total > 0
-        if np.abs(off[reachable]).max(initial=0.0) <= tolerance * max(goal.sum(), 1.0):
+            total[own] += row["taken"]
+            bend[np.ix_(own, own)] += row["free"]
+            dual += row["dual"]
+        if dual > lowest + 1e-12 * abs(lowest) and np.abs(step).max() > 1e-9:
+            step = step / 2
+            continue
+        best, lowest, off = tilt, dual, goal - total
+        if np.abs(off).max(initial=0.0) <= tolerance * max(goal.sum(), 1.0):
             break
-        step = np.linalg.lstsq(bend[np.ix_(reachable, reachable)], off[reachable], rcond=None)[0]
-        tilt[reachable] += np.clip(step, -2, 2)
-    return rated(rows)
+        step = np.clip(np.linalg.lstsq(bend, off, rcond=1e-12)[0], -30, 30)
+    return rated(rows, best).drop("tilt")
 
 
-def copies_from_rates(rows: DataFrame, group: str, targets: dict, key: list[str], size: str = "size",
-                      most: int = 2) -> DataFrame:
-    """Rows with `copies`, a whole number for each `rate`, so that groups still reach their targets.
+def copies_from_rates(rows: DataFrame, group: str, key: list[str], size: str = "size", most: int = 2) -> DataFrame:
+    """Rows with `copies`, a whole number for each `rate`, so that groups still get the sizes that their rates give.
 
     Documents of a group stand in order of length, and copies fall where the
     running sum of rates passes a whole number. Long documents are rounded first;
@@ -99,13 +118,14 @@ def copies_from_rates(rows: DataFrame, group: str, targets: dict, key: list[str]
             before += mass
     spark, kind = rows.sparkSession, rows.schema[group].dataType.simpleString()
     taken = dict.fromkeys({g for g, _ in level_of}, 0.0)
+    whole_of = {g: sum(expected.get((g, n), 0.0) for n in range(len(LEVELS) + 1)) for g in taken}
     done = []
     for level in range(len(LEVELS) + 1):
         members = [(g, b) for (g, b), n in level_of.items() if n == level]
         if not members:
             continue
         left = {g: sum(expected.get((g, n), 0.0) for n in range(level, len(LEVELS) + 1)) for g in taken}
-        factor = {g: max(0.0, targets.get(g, 0.0) - taken[g]) / left[g] if left[g] else 0.0 for g in taken}
+        factor = {g: max(0.0, whole_of[g] - taken[g]) / left[g] if left[g] else 0.0 for g in taken}
         table = spark.createDataFrame([(g, b, float(factor[g])) for g, b in members],
                                       f"__group {kind}, __of int, __factor double")
         part = (rows.filter(F.col(size) > 0)
@@ -166,12 +186,16 @@ def mixed_sources(documents: DataFrame, key: list[str], growth: float = 1.5) ->
     """Documents, with `size` and `source`, as a mix of `growth` times their words.
 
     Adds source_size, target and copies. Sources weigh 3, 1 and 2 in turn and give at
-    most twice what they have. An empty table gives an empty mix.
+    most twice what they have. Short and long documents keep their shares of all words, as
+    far as the sources' targets allow. An empty table gives an empty mix.
     """
+    documents = documents.withColumn("__length", length_class("size"))
     sums = documents.groupBy("source").agg(F.sum("size").alias("n")).collect()
     sizes = {r[0]: r["n"] for r in sums}
     targets = share_out(sizes, growth * sum(sizes.values()))
-    mix = copies_from_rates(tilted_rates(documents, {"source": targets}), "source", targets, key)
+    lengths = {r[0]: growth * r["n"] for r in documents.groupBy("__length").agg(F.sum("size").alias("n")).collect()}
+    rated = tilted_rates(documents, {"source": targets, "__length": lengths}, soft={"__length": SOFTNESS})
+    mix = copies_from_rates(rated, "source", key).drop("__length")
     return with_group_values(with_group_values(mix, "source", sizes, "source_size"), "source", targets, "target")
 
 

@@ -1,5 +1,8 @@
 """Corpus operators on small rows, odd ones included, against plain definitions."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -88,10 +91,31 @@ def test_mix_reaches_its_targets(spark, none):
     for r in mix.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("target").alias("t")).collect():
         assert abs(r.n - r.t) <= 0.01 * r.t
     assert {r[0] for r in mix.select("copies").distinct().collect()} <= {0, 1, 2}
+    lengths = mix.groupBy(mixing.length_class("size").alias("c")).agg(
+        F.sum(F.col("size") * F.col("copies")).alias("n"), F.sum("size").alias("all")).filter("c >= 5").collect()
+    assert len(lengths) == 4 and all(abs(r.n - 1.5 * r["all"]) <= 0.01 * 1.5 * r["all"] for r in lengths)
     assert mixing.share_out({"a": 100, "b": 100, None: 100}, 450) == {"a": 200.0, "b": pytest.approx(250 / 3), None: pytest.approx(500 / 3)}
     assert mixing.repeat_documents(none).count() == 0
 
 
+def test_lengths_are_balanced_across_unlike_sources(spark, monkeypatch):
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b").alias("source"),
+        F.when(F.col("id") % 3 == 0, F.col("id") * 7919 % 90 + 10).otherwise(F.col("id") * 7919 % 400 + 10).alias("size"))
+
+    def misses():
+        mix = mixing.mixed_sources(docs, ["doc_id"])
+        taken = F.sum(F.col("size") * F.col("copies")).alias("n")
+        sources = mix.groupBy("source").agg(taken, F.first("target").alias("t")).collect()
+        lengths = mix.groupBy(mixing.length_class("size")).agg(taken, (1.5 * F.sum("size")).alias("t")).collect()
+        return tuple(max(abs(r.n / r.t - 1) for r in rows) for rows in (sources, lengths))
+
+    balanced = misses()
+    assert max(balanced) <= 0.01
+    monkeypatch.setattr(mixing, "tilted_rates", lambda rows, *_, **__: rows.withColumn("rate", F.lit(1.0)))
+    assert min(misses()) > 0.1
+
+
 def test_private_data_is_confirmed_by_checksums(spark, odd):
     # made up for the test; the card and account numbers are public examples
     text = "Ä mail a.b@x.example.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112, 10.0.0.256 10.0.0.7 +1 (555) 010-9999 GB82 WEST 1234 5698 7654 32"
@@ -102,6 +126,22 @@ def test_private_data_is_confirmed_by_checksums(spark, odd):
     assert private.find_private(odd).filter("size(private_data) > 0").count() == 0
 
 
+def test_many_spans_equal_a_plain_search(spark):
+    # made up for the test
+    random.seed(4)
+    parts = ["a.b@x.example.org", "10.0.0.7", "10.0.0.999", "+1 (555) 010-9999", "4111 1111 1111 1111", "Ä中", "mail", "call", "x" * 30]
+    texts = [" , ".join(random.choices(parts, k=k)) for k in (1, 63, 64, 65, 129, 20_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    context = {"email": "mail|contact|write", "ip": r"\bip\b|address|host|server", "phone": "phone|tel|call|mobile|fax"}
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for row in private.find_private(docs, kinds=tuple(plain)).collect():
+        text = texts[row.n]
+        expected = [(kind, m.start(), m.end(), bool(re.search(context[kind], text[max(0, m.start() - 40) : m.start()], re.I)))
+                    for kind, pattern in plain.items() for m in re.finditer(pattern, text) if not m[0].endswith(".999")]
+        assert [(s.kind, s.first, s.last, s.score > private.CERTAINTY[s.kind]) for s in row.private_data] == expected
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # made up for the test around public example numbers
     german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
