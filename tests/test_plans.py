@@ -36,3 +36,26 @@ def test_no_single_partition_steps(spark, sf001):
     for df in (sales.kpi_report_job(spark, sf001), sales.enriched_job(spark, sf001),
                sales.top_customers_by_year_job(spark, sf001), sales.yearly_profit_growth_job(spark, sf001)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_clustered_rows_are_kept_while_they_are_written(spark, monkeypatch):
+    from strata.plans import pipeline
+    from strata.session import run_folder
+
+    bronze = {
+        "customer": spark.createDataFrame([("C1", "Ann Lee", "France")], "Customer_ID string, Customer_Name string, Country string"),
+        "products": spark.createDataFrame([("P1", "Office", "Paper")], "Product_ID string, Category string, Sub_Category string"),
+        "orders": spark.createDataFrame([("O1", "2023/5/1", "C1", "P1", 2.5), ("O2", "2024/5/1", "C1", "P1", 1.0)],
+                                        "Order_ID string, Order_Date string, Customer_ID string, Product_ID string, Profit double"),
+    }
+    kept, zorder = [], pipeline.zorder
+
+    def clustered(df, *args, **kwargs):
+        kept.append(df.storageLevel.useDisk)
+        return zorder(df, *args, **kwargs)
+
+    monkeypatch.setattr(pipeline, "zorder", clustered)
+    layout = pipeline.Layout(run_folder(spark, "t-layers"))
+    snapshot = pipeline.gold_build(pipeline.silver_build(bronze, layout), layout)
+    assert sorted((r.Order_Year, r.Total_Profit) for r in snapshot.collect()) == [(2023, 2.5), (2024, 1.0)]
+    assert kept == [True, True]
